@@ -68,18 +68,23 @@ def run_load(
     after_write: Callable[[str], None] | None = None,
     clock: _dt.datetime | None = None,
     through: str = "datamart",
+    only_files: DataFrame | None = None,
+    survivors_from_history: bool = False,
 ) -> LoadResult:
     """Run one load of the dropped `files` (manifest) whose decoded `lines` are given.
 
     `through` stops the warehouse part after that step ("landing" is the staging job
     alone); the load log and the ledger are always written last. `after_write` is
-    called with each table name once that table is written.
+    called with each table name once that table is written. `only_files` limits the
+    load to some files of the manifest; with `survivors_from_history` each shipment
+    key's fact survivor is chosen among all rows of that key landed so far, not only
+    this load's (used when files arrive one at a time).
     """
     last = STEPS.index(through)
     started = clock or _dt.datetime.now()
     notify = after_write or (lambda table: None)
-    staged = staging.stage(files, lines, wh.read("processed_files"), drop_folder)
-    load_id = load_identity(staged.accepted)
+    staged = staging.stage(files, lines, wh.read("processed_files"), drop_folder, only_files)
+    load_id = load_identity(staged.attempted)
 
     # Landing rows of this load, written once and read back by every later step.
     wh.replace_partitions("landing", staged.landing.withColumn("load_id", F.lit(load_id)), load_id)
@@ -89,7 +94,7 @@ def run_load(
     landing = wh.read("landing", partitions=[load_id])
     months: list[str | None] = []
     if last >= 1:
-        months = _warehouse_steps(wh, landing, load_id, notify, last)
+        months = _warehouse_steps(wh, landing, load_id, notify, last, survivors_from_history)
 
     _append_log(wh, staged, load_id, started)
     notify("load_log")
@@ -99,7 +104,9 @@ def run_load(
     return LoadResult(load_id, staged, months)
 
 
-def _warehouse_steps(wh: Warehouse, landing: DataFrame, load_id: str, notify, last: int) -> list[str | None]:
+def _warehouse_steps(
+    wh: Warehouse, landing: DataFrame, load_id: str, notify, last: int, from_history: bool
+) -> list[str | None]:
     wh.replace("work_dedup", dedup_rows(landing), load_id)
     notify("work_dedup")
     dedup = wh.read("work_dedup")
@@ -114,7 +121,12 @@ def _warehouse_steps(wh: Warehouse, landing: DataFrame, load_id: str, notify, la
     months = touched_months(dedup)
     if last < 3:
         return months
-    survivors = durable(star.fact_survivors(star.attach_ids(dedup, dims)))
+    pool = dedup
+    if from_history:
+        keys = dedup.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY]).distinct()
+        history = wh.read("landing")
+        pool = dedup_rows(history.join(keys, _key_match(history, "_k_"), "left_semi"))
+    survivors = durable(star.fact_survivors(star.attach_ids(pool, dims)))
     old_fact = wh.read("shipment_fact", partitions=months)
     first_id = next_id(wh.read("shipment_fact"), "shipment_id")
     new_fact = star.upsert_fact(old_fact, survivors, first_new_id=first_id)

@@ -103,9 +103,22 @@ class Staged:
     lines_per_file: DataFrame  # file_id, lines (attempted files)
 
 
-def stage(files: DataFrame, lines: DataFrame, ledger: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDER) -> Staged:
+def stage(
+    files: DataFrame,
+    lines: DataFrame,
+    ledger: DataFrame,
+    drop_folder: str = model.DEFAULT_DROP_FOLDER,
+    only_files: DataFrame | None = None,
+) -> Staged:
+    """Stage the dropped files; `only_files` (file_id) limits the attempt to some files, as a stream does.
+
+    Skip decisions always follow the whole manifest's load order, so which files load
+    does not depend on how files are grouped into runs.
+    """
     decisions = manifest.skip_decisions(files, ledger, drop_folder)
     attempted = decisions.filter(F.col("action") == "load").drop("action")
+    if only_files is not None:
+        attempted = attempted.join(only_files.select("file_id"), "file_id", "left_semi")
     cleaned = clean_lines(lines, attempted)
     violations = cell_violations(cleaned)
     rejected = rejected_files(attempted, violations)
