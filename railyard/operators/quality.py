@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard import model
-from railyard.sources.manifest import LOAD_ORDER
+from railyard.sources.manifest import load_order
 
 _TABLE_KEYS = [(s.name, s.id_col, s.key) for s in model.DIMENSIONS] + [
     ("shipment_fact", "shipment_id", model.FACT_KEY)
@@ -82,7 +82,7 @@ def _raw_key() -> list[str]:
 
 def duplicate_report(loadable: DataFrame, lines: DataFrame) -> DataFrame:
     """Per loadable file: lines, distinct lines, distinct raw shipment keys, keys seen in an earlier file."""
-    ranked = loadable.withColumn("load_rank", F.row_number().over(Window.orderBy(*LOAD_ORDER)))
+    ranked = loadable.withColumn("load_rank", F.row_number().over(Window.orderBy(*load_order())))
     rows = lines.join(ranked.select("file_id", "load_rank"), "file_id")
     per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     distinct_lines = rows.select("file_id", *model.CELL_COLUMNS).distinct().groupBy("file_id").agg(

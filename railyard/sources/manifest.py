@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from railyard import model
 
-LOAD_ORDER = [F.col("dropped_at").asc_nulls_last(), F.col("path").asc_nulls_last()]
+
+def load_order() -> list:
+    """Load order of files: drop time, then path in binary order."""
+    return [F.col("dropped_at").asc_nulls_last(), F.col("path").asc_nulls_last()]
 
 
 def loadable_files(files: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDER) -> DataFrame:
@@ -27,7 +30,7 @@ def loadable_files(files: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDE
 def discover(files: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDER) -> DataFrame:
     """Loadable files with their load rank 1..N (drop time, then path in binary order)."""
     return loadable_files(files, drop_folder).withColumn(
-        "load_rank", F.row_number().over(Window.orderBy(*LOAD_ORDER)).cast("long")
+        "load_rank", F.row_number().over(Window.orderBy(*load_order())).cast("long")
     )
 
 
@@ -38,7 +41,7 @@ def skip_decisions(files: DataFrame, ledger: DataFrame, drop_folder: str = model
     """
     loadable = loadable_files(files, drop_folder)
     seen = ledger.select(F.col("message_id").alias("content_digest")).distinct().withColumn("_seen", F.lit(True))
-    first_of_content = F.row_number().over(Window.partitionBy("content_digest").orderBy(*LOAD_ORDER)) == 1
+    first_of_content = F.row_number().over(Window.partitionBy("content_digest").orderBy(*load_order())) == 1
     return (
         loadable.join(seen, "content_digest", "left")
         .withColumn(
