@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard import model
-from railyard.operators import quality, reports, star
+from railyard.operators import graph, learn, quality, reports, star
 from railyard.plans import jobs
 from railyard.plans.staging import clean_lines, cell_violations, stage
 from railyard.sources import manifest
@@ -167,3 +167,21 @@ def file_arrival_lag(spark, data_dir):
 def tariff_outliers(spark, data_dir):
     return quality.tariff_outliers(fact(spark, data_dir))
 
+
+
+def station_network_components(spark, data_dir):
+    return graph.connected_components(graph.station_edges(datamart(spark, data_dir)))
+
+
+def station_flow_rank(spark, data_dir):
+    return graph.page_rank(graph.station_edges(datamart(spark, data_dir)))
+
+
+def transit_days_model(spark, data_dir):
+    """Fit the transit-time model on arrived shipments and score the open ones."""
+    mart = datamart(spark, data_dir)
+    return learn.score_open_shipments(learn.fit_transit_model(mart), mart)
+
+
+def volume_forecast(spark, data_dir):
+    return learn.forecast_volume(learn.monthly_volume(datamart(spark, data_dir)))
