@@ -53,7 +53,10 @@ def seeded_warehouse(spark: SparkSession, data_dir: str, with_snapshot: bool = T
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str, through: str = "datamart", **kwargs) -> tuple[Warehouse, LoadResult]:
-    """Seed a new warehouse and run one load of the dropped files through `through`."""
-    wh = seeded_warehouse(spark, data_dir)
+    """Seed a new warehouse and run one load of the dropped files through `through`.
+
+    The staging job alone ("landing") needs only the ledger, so the snapshot is not copied for it.
+    """
+    wh = seeded_warehouse(spark, data_dir, with_snapshot=through != "landing")
     result = run_load(spark, wh, files(spark, data_dir), lines(spark, data_dir), through=through, **kwargs)
     return wh, result
