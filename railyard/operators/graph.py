@@ -25,67 +25,62 @@ def station_edges(mart: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Each vertex's component: the smallest vertex id reachable from it (undirected).
+def components(links: DataFrame) -> DataFrame:
+    """(v, component) for every id in `links` (src, dst): the smallest id it is connected to.
 
-    Min-label propagation over both edge directions, with a pointer-jumping step
-    (label := label of label) that shortens long chains; stops when no label moves.
+    Each round a vertex takes the smallest of its own label, its neighbours' labels and
+    its label's label; the last one halves long chains. Rounds end when no label moves.
     """
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = durable(links.filter(F.col("src") != F.col("dst")).distinct())
-    vertices = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
-    labels = durable(vertices.withColumn("c", F.col("v")))
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "c")
-        step = labels.unionByName(offered).groupBy("v").agg(F.min("c").alias("c"))
-        jump = step.join(step.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left").select(
-            "v", F.least(F.col("c"), F.coalesce(F.col("cc"), F.col("c"))).alias("c")
+    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = durable(both.distinct())
+    labels = durable(
+        both.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("least")).select(
+            "v", F.least("v", "least").alias("component")
         )
-        nxt = durable(jump)
-        moved = nxt.join(labels.withColumnRenamed("c", "old"), "v").filter(F.col("c") != F.col("old")).limit(1).count()
-        labels = nxt
-        if moved == 0:
-            break
-    return labels.select(F.col("v").alias("station_code"), F.col("c").alias("component"))
+    )
+    while True:
+        known = labels.select(F.col("v").alias("at"), F.col("component").alias("label"))
+        own = labels.select("v", F.col("component").alias("label"), F.col("component").alias("before"))
+        near = both.join(known, F.col("dst") == F.col("at")).select(F.col("src").alias("v"), "label")
+        further = labels.join(known, F.col("component") == F.col("at")).select("v", "label")
+        offers = own.unionByName(near.unionByName(further), allowMissingColumns=True)
+        moved = durable(offers.groupBy("v").agg(F.min("label").alias("component"), F.max("before").alias("before")))
+        labels = moved.select("v", "component")
+        if moved.filter(F.col("component") != F.col("before")).isEmpty():
+            return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each station's part of the network: the smallest station code connected to it."""
+    return components(edges).select(F.col("v").alias("station_code"), "component")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, rounds: int = 60) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly; ranks sum to 1.
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N), D the rank held by
-    vertices without out-links. The one-row dangling-mass table is broadcast into
-    each step, so the vertex table is never gathered in one place.
+    vertices without out-links. Rounds end when no rank changes by more than
+    `tolerance` / N, which the damping guarantees. N and D are single numbers.
     """
+    out_weight = edges.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("out_w"))
     vertices = durable(
-        edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
+        edges.select(F.col("src").alias("v"))
+        .unionByName(edges.select(F.col("dst").alias("v")))
+        .distinct()
+        .join(out_weight, "v", "left")
     )
     n = vertices.count()
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = durable(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    )
-    dangling = vertices.join(out_weight.withColumnRenamed("src", "v"), "v", "left_anti").withColumn("_d", F.lit(True))
-    ranks = vertices.withColumn("r", F.lit(1.0 / n))
-    for _ in range(rounds):
-        mass = (
-            ranks.join(dangling, "v")
-            .agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("D"))
-            .withColumn("_k", F.lit(1))
-        )
-        flow = links.join(ranks.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("inflow")
-        )
-        ranks = (
-            vertices.join(flow, "v", "left")
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(mass), "_k")
-            .select(
-                "v",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("D") / F.lit(n))
-                ).alias("r"),
-            )
+    weights = out_weight.withColumnRenamed("v", "src")
+    links = durable(edges.join(weights, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    ranks = vertices.select("v", "out_w", F.lit(1.0 / max(n, 1)).alias("r"), F.lit(None).cast("double").alias("before"))
+    while True:
+        held = ranks.filter(F.col("out_w").isNull()).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
+        flow = (
+            links.join(ranks.select(F.col("v").alias("src"), "r"), "src")
+            .groupBy(F.col("dst").alias("v"))
+            .agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
         )
-        ranks = durable(ranks)
-    return ranks.select(F.col("v").alias("station_code"), F.col("r").alias("rank"))
+        rank = F.lit((1 - damping + damping * held) / max(n, 1)) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))
+        ranks = durable(ranks.join(flow, "v", "left").select("v", "out_w", rank.alias("r"), F.col("r").alias("before")))
+        if ranks.filter(F.abs(F.col("r") - F.col("before")) > tolerance / max(n, 1)).isEmpty():
+            return ranks.select(F.col("v").alias("station_code"), F.col("r").alias("rank"))
