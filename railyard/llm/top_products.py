@@ -2,9 +2,9 @@
 
 The longest vectors are searched first, which already gives every query a score that its
 later hits must reach. All vectors are then processed by descending length. Along the
-principal axes of the longest ones, a few rotated components give a partial sum, and the
-Cauchy-Schwarz inequality bounds the rest; pairs whose bound stays below the query's
-k-th score so far are skipped. The others are scored in integers.
+principal axes of the longest ones, the leading rotated components give a partial sum,
+and the Cauchy-Schwarz inequality bounds the rest. Queries and vectors whose bounds all
+stay below the k-th score so far are skipped; the others are scored exactly.
 
 Queries are broadcast in blocks of a fixed size. Each task keeps k hits a query at most.
 """
@@ -50,7 +50,7 @@ def principal_axes(vectors: np.ndarray) -> np.ndarray:
 
 def rotate(ids: np.ndarray, whole: np.ndarray, axes: np.ndarray) -> Rotated:
     turned = whole.astype(np.float64) @ axes
-    kept = -(-axes.shape[1] // 4)
+    kept = -(-3 * axes.shape[1] // 4)
     return Rotated(
         ids, whole, turned[:, :kept], np.linalg.norm(turned[:, kept:], axis=1), np.linalg.norm(turned, axis=1)
     )
@@ -66,24 +66,29 @@ class Best:
 
     def add(self, found: Rotated) -> None:
         """Search a chunk of vectors that is sorted by descending length."""
-        mine = np.flatnonzero(self.queries.length * found.length.max(initial=0) * _SURE >= self.least)
-        bound = self.queries.head[mine] @ found.head.T + np.outer(self.queries.rest[mine], found.rest)
-        slack = np.outer(self.queries.length[mine], found.length) * (_SURE - 1)
-        rows, columns = np.nonzero(bound + slack >= self.least[mine, None])
-        rows = mine[rows]
-        other = self.queries.ids[rows] != found.ids[columns]
-        rows, columns = rows[other], columns[other]
-        scores = np.concatenate(
-            [np.zeros(0, np.int64)]
-            + [
-                np.einsum("ij,ij->i", self.queries.whole[rows[at : at + 65536]], found.whole[columns[at : at + 65536]])
-                for at in range(0, len(rows), 65536)
-            ]
-        )
-        reached = scores >= self.least[rows]
-        new = (rows[reached], found.ids[columns[reached]], scores[reached])
+        rows = np.flatnonzero(self.queries.length * found.length.max(initial=0) * _SURE >= self.least)
+        bound = self.queries.head[rows] @ found.head.T + np.outer(self.queries.rest[rows], found.rest)
+        slack = np.outer(self.queries.length[rows], found.length) * (_SURE - 1)
+        possible = bound + slack >= self.least[rows, None]
+        rows, columns = rows[possible.any(axis=1)], np.flatnonzero(possible.any(axis=0))
+        if not len(rows):
+            return
+        scores = self._products(rows, columns, found)
+        other = self.queries.ids[rows, None] != found.ids[columns]
+        if len(columns) >= self.k:
+            others = np.where(other, scores, -np.inf)
+            reached = np.partition(others, -self.k, axis=1)[:, -self.k]
+            self.least[rows] = np.maximum(self.least[rows], reached)
+        at, where = np.nonzero(other & (scores >= self.least[rows, None]))
+        new = (rows[at], found.ids[columns[where]], scores[at, where].astype(np.int64))
         self._keep(*(np.concatenate(pair) for pair in zip(self.hits, new)))
 
+    def _products(self, rows: np.ndarray, columns: np.ndarray, found: Rotated) -> np.ndarray:
+        """Exact inner products: floats hold every integer up to 2 ** 53, longer vectors are multiplied as integers."""
+        longest = self.queries.length[rows].max() * found.length[columns].max()
+        kind = np.float64 if longest < 1 << 52 else np.int64
+        return self.queries.whole[rows].astype(kind) @ found.whole[columns].astype(kind).T
+
     def _keep(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         order = np.lexsort((ids, -scores, rows))
         rows, ids, scores = rows[order], ids[order], scores[order]
