@@ -142,7 +142,7 @@ def train(
         F.xxhash64("_id"), "_id", "label"
     )
     texts = docs.select(F.col(id_col).alias("_id"), raw(text_col).alias("text"))
-    sample = durable(texts.join(picked.limit(max_rows), "_id").select("label", "text"))
+    sample = durable(texts.join(F.broadcast(picked.limit(max_rows)), "_id").select("label", "text"))
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
