@@ -26,7 +26,7 @@ from railyard.llm.texts import map_batches, raw, text_bytes, text_groups, tokeni
 from railyard.session import read_table
 
 MARKER = "▁"
-TABLE_CHUNKS = 1 << 19  # distinct chunks that a task remembers before it starts its table anew
+TABLE_CHUNKS = 1 << 17  # distinct chunks that a task remembers before it starts its table anew
 
 _CHUNK = re.compile(" ( *[^ ]*)")
 
