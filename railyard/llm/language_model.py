@@ -22,16 +22,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm.texts import map_batches, raw, text_bytes, words
-from railyard.session import read_table
+from railyard.session import durable, read_table
 
 VOCABULARY = 200_000
 BACKOFF = 0.4
 MIN_PAIRS = 2
 
+_ALL_WORDS, _ALL_DOCUMENTS = b" ", b""  # stand for the totals among the counted words
+_LEVELS = 64  # levels of frequency between a count and its double
 _START, _OTHER = 0, 1  # places of the text's start and of all rarer words
 _WORD_BITS = 20
 _BUCKET_WORDS = 1 << 22
@@ -52,7 +54,11 @@ class Vocabulary(NamedTuple):
 
 
 def read_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The `size` most frequent words of `_text`; ties go to the smaller word."""
+    """The most frequent words of `_text`, `size` at most, each found twice or more.
+
+    Words are taken by levels of frequency, the highest first, as long as a whole level
+    fits. Only the levels' sizes and the chosen words reach the driver.
+    """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found: Counter[bytes] = Counter()
@@ -61,17 +67,24 @@ def read_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
             own = words(text)
             found.update(own)
             documents += bool(own)
-        found[b""] = documents
+        found[_ALL_WORDS], found[_ALL_DOCUMENTS] = sum(found.values()), documents
         return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values())], names=["word", "n"])
 
-    total = Observation()
+    is_total = F.col("word").isin(_ALL_WORDS, _ALL_DOCUMENTS)
     counted = map_batches(texts.select("_text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counted.observe(total, F.sum("n").alias("n")).orderBy(F.col("word") != b"", F.desc("n"), "word")
-    rows = frequent.limit(size + 1).collect()
-    documents = rows[0].n if rows else 0
-    counts = [documents, 0, *(row.n for row in rows[1:])]
-    counts[_OTHER] = (total.get["n"] or 0) - sum(counts)
-    return Vocabulary({bytes(row.word): place for place, row in enumerate(rows[1:], 2)}, np.array(counts), documents)
+    counted = durable(counted.filter(is_total | (F.col("n") > 1)).withColumn("level", F.floor(F.log2("n") * _LEVELS)))
+    totals = {bytes(row.word): row.n for row in counted.filter(is_total).collect()}
+    repeated = counted.filter(~is_total)
+    taken, least = 0, math.inf
+    for row in repeated.groupBy("level").count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > size:
+            break
+        least = row.level
+    rows = sorted(repeated.filter(F.col("level") >= least).collect(), key=lambda row: (-row.n, row.word))
+    documents, everything = totals.get(_ALL_DOCUMENTS, 0), totals.get(_ALL_WORDS, 0)
+    counts = [documents, everything - sum(row.n for row in rows), *(row.n for row in rows)]
+    return Vocabulary({bytes(row.word): place for place, row in enumerate(rows, 2)}, np.array(counts), documents)
 
 
 def _pairs(texts: list[bytes], places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

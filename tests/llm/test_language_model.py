@@ -14,7 +14,12 @@ def expected(rows, size):
         texts.setdefault(doc, []).append([w.decode() for w in words((text or "").encode())])
     every = [text for group in texts.values() for text in group]
     counts = Counter(word for text in every for word in text)
-    known = {word for word, _ in sorted(counts.items(), key=lambda item: (-item[1], item[0].encode()))[:size]}
+    known = set()
+    for frequency in sorted(set(counts.values()) - {1}, reverse=True):
+        level = {word for word in counts if counts[word] == frequency}
+        if len(known | level) > size:
+            break
+        known |= level
     every = [["<start>", *(word if word in known else "<other>" for word in text)] for text in every if text]
     single = Counter(word for text in every for word in text)
     pairs = Counter(pair for text in every for pair in zip(text, text[1:]))
@@ -57,6 +62,6 @@ def test_scores_equal_their_definition(spark, size):
 
 def test_table_equals_its_definition(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    found = {row.doc_id: row.log_score for row in score_documents(docs).collect()}
+    found = {row.doc_id: row.log_score for row in score_documents(docs).collect()}  # all repeated words are known
     wanted = {doc: score for doc, _, score in expected([(r.doc_id, r.text) for r in docs.collect()], 200_000)}
     assert found == {doc: score if score is None else pytest.approx(score) for doc, score in wanted.items()}
