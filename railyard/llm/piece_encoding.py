@@ -27,6 +27,7 @@ from railyard.session import read_table
 
 MARKER = "▁"
 TABLE_CHUNKS = 1 << 17  # distinct chunks that a task remembers before it starts its table anew
+ROWS = 500  # documents encoded or decoded at a time
 
 _CHUNK = re.compile(" ( *[^ ]*)")
 
@@ -111,7 +112,7 @@ def encode_texts(docs: DataFrame, model_path: str, *, id_col: str = "doc_id", te
         return pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
 
     rows = docs.select(F.col(id_col), raw(text_col).alias("_text"))
-    return map_batches(rows, encode, rows.select(id_col, F.col("_text").alias("ids")).schema)
+    return map_batches(rows, encode, rows.select(id_col, F.col("_text").alias("ids")).schema, ROWS)
 
 
 def decode_ids(encoded: DataFrame, model_path: str, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -124,7 +125,7 @@ def decode_ids(encoded: DataFrame, model_path: str, *, ids_col: str = "ids", tex
         texts = pa.array([processor.decode(np.frombuffer(ids, "<u4").tolist()) if ids else "" for ids in packed], pa.string())
         return pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
 
-    return map_batches(encoded, decode, encoded.withColumn(text_col, F.lit("")).schema)
+    return map_batches(encoded, decode, encoded.withColumn(text_col, F.lit("")).schema, ROWS)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -58,13 +58,15 @@ def raw(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """`function` applied to every Arrow batch of `df`."""
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int | None = None
+) -> DataFrame:
+    """`function` applied to every Arrow batch of `df`, or to `rows` rows at a time to save memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for start in range(0, batch.num_rows, rows or batch.num_rows or 1):
+                yield function(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
 
