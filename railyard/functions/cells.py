@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from railyard import model
 from railyard.functions.dates import parse_mixed_date
 
-_INTEGER = r"^[+-]?[0-9]+([.]0+)?$"
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+([.]0+)?\z"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 SHORT_MIN, SHORT_MAX = -32768, 32767
 
 
@@ -27,7 +27,7 @@ def clean_cell(c: Column, is_workbook: Column | bool) -> Column:
 
 
 def _integer_value(c: Column) -> Column:
-    whole = F.regexp_replace(c, r"[.]0+$", "")
+    whole = F.regexp_replace(c, r"[.]0+\z", "")
     return F.when(c.rlike(_INTEGER), whole.try_cast("long"))
 
 
@@ -52,7 +52,7 @@ def violation_rule(name: str, c: Column) -> Column | None:
     if name in model.INTEGER_COLUMNS:
         whole = c.rlike(_INTEGER)
         rule = F.when(c.isNotNull() & ~whole, F.lit("integer"))
-        value = F.regexp_replace(c, r"[.]0+$", "").try_cast("long")
+        value = F.regexp_replace(c, r"[.]0+\z", "").try_cast("long")
         rule = rule.when(c.isNotNull() & value.isNull(), F.lit("integer"))
         if name in model.SHORT_COLUMNS:
             rule = rule.when(c.isNotNull() & ((value < SHORT_MIN) | (value > SHORT_MAX)), F.lit("short"))

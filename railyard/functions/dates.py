@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 SERIAL_MIN = -81182
 SERIAL_MAX = 132320
 
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 _TIME = r"( ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?)?"
-_DAY_FIRST = r"^([0-9]{1,2})([./-])([0-9]{1,2})\2([0-9]{4})" + _TIME + "$"
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
+_DAY_FIRST = r"^([0-9]{1,2})([./-])([0-9]{1,2})\2([0-9]{4})" + _TIME + r"\z"
+_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"\z"
 
 
 def _valid_time(c: Column, pattern: str, hour_group: int) -> Column:

@@ -101,7 +101,6 @@ RUSSIAN_HEADERS = {
     "Объем": "volume",
     "Тариф": "tariff",
 }
-ENGLISH_BY_RUSSIAN = RUSSIAN_HEADERS
 RUSSIAN_BY_ENGLISH = {en: ru for ru, en in RUSSIAN_HEADERS.items()}
 
 DATE_COLUMNS = ["shipment_date", "estimated_arrival_date", "arrival_date", "release_date"]

@@ -31,10 +31,3 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column], keep: lis
 def exact_distinct(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) collapse to one."""
     return df.dropDuplicates()
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

@@ -28,8 +28,10 @@ def station_edges(mart: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(v, component) for every id in `links` (src, dst): the smallest id it is connected to.
 
-    Each round a vertex takes the smallest of its own label, its neighbours' labels and
-    its label's label; the last one halves long chains. Rounds end when no label moves.
+    Each round offers every vertex, and the vertex that its label names, the labels of
+    its neighbours, and then replaces labels by their own labels. Whole parts are joined
+    in this way, so the rounds grow with the logarithm of a chain's length. They end when
+    no label moves.
     """
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = durable(both.distinct())
@@ -39,11 +41,15 @@ def components(links: DataFrame) -> DataFrame:
         )
     )
     while True:
-        known = labels.select(F.col("v").alias("at"), F.col("component").alias("label"))
-        own = labels.select("v", F.col("component").alias("label"), F.col("component").alias("before"))
-        near = both.join(known, F.col("dst") == F.col("at")).select(F.col("src").alias("v"), "label")
-        further = labels.join(known, F.col("component") == F.col("at")).select("v", "label")
-        offers = own.unionByName(near.unionByName(further), allowMissingColumns=True)
+        of_neighbour = labels.select(F.col("v").alias("dst"), F.col("component").alias("label"))
+        heard = both.join(of_neighbour, "dst").groupBy(F.col("src").alias("v")).agg(F.min("label").alias("label"))
+        heard = labels.join(heard, "v").withColumn("label", F.least("label", "component"))
+        of_label = labels.select(F.col("v").alias("component"), F.col("component").alias("label"))
+        offers = (
+            heard.select("v", "label", F.col("component").alias("before"))
+            .unionByName(heard.select(F.col("component").alias("v"), "label"), allowMissingColumns=True)
+            .unionByName(labels.join(of_label, "component").select("v", "label"), allowMissingColumns=True)
+        )
         moved = durable(offers.groupBy("v").agg(F.min("label").alias("component"), F.max("before").alias("before")))
         labels = moved.select("v", "component")
         if moved.filter(F.col("component") != F.col("before")).isEmpty():

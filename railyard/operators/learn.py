@@ -59,28 +59,22 @@ def monthly_volume(mart: DataFrame) -> DataFrame:
     )
 
 
-def forecast_volume(monthly: DataFrame, horizon: int = 3, window_months: int = 12) -> DataFrame:
-    """Next `horizon` months per country from a least-squares line over its last `window_months` months.
+def forecast_volume(monthly: DataFrame, horizon: int = 3) -> DataFrame:
+    """Next `horizon` months per country from a least-squares line over its whole monthly history.
 
-    Months without shipments inside the window count as zero volume. Countries with a
+    Months without shipments between its first and last one count as zero volume. Countries with a
     single month get a flat forecast.
     """
     index = (F.year("month") * 12 + F.month("month")).alias("t")
     m = monthly.select("departure_country", index, "volume")
-    last = m.groupBy("departure_country").agg(F.max("t").alias("last_t"))
-    recent = m.join(last, "departure_country").filter(F.col("t") > F.col("last_t") - window_months)
-    first = recent.groupBy("departure_country").agg(F.min("t").alias("first_t"))
-    sums = recent.groupBy("departure_country").agg(
-        F.sum(F.col("t").cast("double")).alias("sx"),
+    s = m.groupBy("departure_country").agg(
+        F.min("t").alias("first_t"),
+        F.max("t").alias("last_t"),
         F.sum("volume").alias("sy"),
         F.sum(F.col("t").cast("double") * F.col("volume")).alias("sxy"),
     )
     # Missing months are zero-volume points: they add to n, sum x and sum x^2 only.
-    span = last.join(first, "departure_country").select(
-        "departure_country", "last_t", (F.col("last_t") - F.col("first_t") + 1).cast("double").alias("n"),
-        "first_t",
-    )
-    s = sums.join(span, "departure_country")
+    s = s.withColumn("n", (F.col("last_t") - F.col("first_t") + 1).cast("double"))
     a, b = F.col("first_t").cast("double"), F.col("last_t").cast("double")
     sx_all = (a + b) * F.col("n") / 2
     sxx_all = (b * (b + 1) * (2 * b + 1) - (a - 1) * a * (2 * a - 1)) / 6

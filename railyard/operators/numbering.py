@@ -24,6 +24,19 @@ def sort_keys(columns: list[str], descending: bool = False) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+def running_total(df: DataFrame, order: list[Column], amount: str, total_col: str) -> DataFrame:
+    """Add `total_col`: the sum of `amount` over all rows up to this one in `order`, a total order on `df`."""
+    part = F.shiftright(F.monotonically_increasing_id(), _POSITION_BITS)
+    tagged = durable(df.orderBy(*order).withColumn("_part", part))
+    sums = tagged.groupBy(F.col("_part").alias("_at")).agg(F.sum(amount).alias("_sum"))
+    before = F.sum("_sum").over(Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sums.select("_at", F.coalesce(before, F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = tagged.withColumn(total_col, F.sum(amount).over(within))
+    joined = totals.join(F.broadcast(offsets), F.col("_part") == F.col("_at"))
+    return joined.withColumn(total_col, F.col(total_col) + F.col("_offset")).drop("_part", "_at", "_offset")
+
+
 def number_rows(df: DataFrame, order: list[Column], id_col: str, start: Column | int = 1) -> DataFrame:
     """Add `id_col` = start, start+1, ... following `order`, which must be a total order on `df`."""
     tagged = durable(df.orderBy(*order).withColumn("_rowtag", F.monotonically_increasing_id()))

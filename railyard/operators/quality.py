@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard import model
-from railyard.sources.manifest import load_order
+from railyard.operators.numbering import running_total
+from railyard.session import durable
 
 _TABLE_KEYS = [(s.name, s.id_col, s.key) for s in model.DIMENSIONS] + [
     ("shipment_fact", "shipment_id", model.FACT_KEY)
@@ -58,11 +59,6 @@ def check_fact_references(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     return _union(found)
 
 
-def domain_violations(violations: DataFrame) -> DataFrame:
-    """Bad cells grouped by file, column, raw value and rule."""
-    return violations.groupBy("file_id", "column_name", "raw_value", "rule").agg(F.count(F.lit(1)).alias("cells"))
-
-
 def data_quality_profile(lines: DataFrame) -> DataFrame:
     """Per raw column: cells, missing cells (NULL or a NULL token), distinct other values, longest value."""
     long = lines.select(*model.CELL_COLUMNS).unpivot([], model.CELL_COLUMNS, "column_name", "value")
@@ -76,23 +72,19 @@ def data_quality_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _raw_key() -> list[str]:
-    return list(model.FACT_KEY)
-
-
 def duplicate_report(loadable: DataFrame, lines: DataFrame) -> DataFrame:
     """Per loadable file: lines, distinct lines, distinct raw shipment keys, keys seen in an earlier file."""
-    ranked = loadable.withColumn("load_rank", F.row_number().over(Window.orderBy(*load_order())))
-    rows = lines.join(ranked.select("file_id", "load_rank"), "file_id")
+    order = F.struct("dropped_at", "path").alias("load_order")
+    rows = lines.join(loadable.select("file_id", order), "file_id")
     per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     distinct_lines = rows.select("file_id", *model.CELL_COLUMNS).distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("distinct_lines")
     )
-    keys = rows.select("file_id", "load_rank", *_raw_key()).distinct()
-    first_rank = F.min("load_rank").over(Window.partitionBy(*_raw_key()))
-    key_stats = keys.withColumn("_first", first_rank).groupBy("file_id").agg(
+    keys = rows.select("file_id", "load_order", *model.FACT_KEY).distinct()
+    first = F.min("load_order").over(Window.partitionBy(*model.FACT_KEY))
+    key_stats = keys.withColumn("_first", first).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("keys"),
-        F.count(F.when(F.col("_first") < F.col("load_rank"), 1)).alias("keys_seen_before"),
+        F.count(F.when(F.col("_first") < F.col("load_order"), 1)).alias("keys_seen_before"),
     )
     out = (
         loadable.select("file_id")
@@ -173,15 +165,27 @@ def file_arrival_lag(landing: DataFrame) -> DataFrame:
     )
 
 
+def lower_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """(`group`, rows, `name`): the smallest value whose cumulative share of its group's rows reaches one half.
+
+    Values are counted first. Running counts over the sorted distinct values then find
+    the median, so a group of any size is spread over many tasks.
+    """
+    counts = durable(rows.groupBy(group, value).agg(F.count("*").alias("_rows")))
+    sizes = counts.groupBy(group).agg(F.sum("_rows").alias("rows"))
+    running = running_total(counts, [F.col(group), F.col(value)], "_rows", "_through")
+    starts = running.groupBy(group).agg(F.min(F.col("_through") - F.col("_rows")).alias("_before"))
+    reached = running.join(sizes, group).join(starts, group).filter(2 * (F.col("_through") - F.col("_before")) >= F.col("rows"))
+    return reached.groupBy(group, "rows").agg(F.min(value).alias(name))
+
+
 def tariff_outliers(fact: DataFrame, min_rows: int = 20, width: float = 5.0) -> DataFrame:
     """Shipments whose tariff per unit of volume is more than `width` MADs from their cargo's median rate."""
     t = fact.filter(F.col("cargo_id").isNotNull() & F.col("tariff").isNotNull() & (F.col("volume") > 0)).select(
         "shipment_id", "cargo_id", (F.col("tariff").cast("double") / F.col("volume").cast("double")).alias("rate")
     )
-    med = t.groupBy("cargo_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rate)").alias("med")
-    ).filter(F.col("_n") >= min_rows)
+    med = lower_median(t, "cargo_id", "rate", "med").filter(F.col("rows") >= min_rows).drop("rows")
     dev = t.join(med, "cargo_id").withColumn("_dev", F.abs(F.col("rate") - F.col("med")))
-    mad = dev.groupBy("cargo_id").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _dev)").alias("mad"))
+    mad = lower_median(dev, "cargo_id", "_dev", "mad").drop("rows")
     out = dev.join(mad, "cargo_id").filter((F.col("mad") > 0) & (F.col("_dev") > width * F.col("mad")))
     return out.select("shipment_id", "cargo_id", "rate", "med", "mad")

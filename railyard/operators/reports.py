@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railyard.session import durable
+
 MONEY = "decimal(20,2)"
 
 
@@ -304,12 +306,8 @@ def heavy_hitter_stations(mart: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per station is a partial aggregate (one small row per station and task
     before the shuffle), so the counts are exact at no extra cost and satisfy any
-    approximation bound; the only scalar brought to the driver is the total.
+    approximation bound. The total is the sum of the same counts.
     """
-    total = mart.count()
-    counts = (
-        mart.filter(F.col("departure_station_rus_code").isNotNull())
-        .groupBy("departure_station_rus_code")
-        .agg(F.count(F.lit(1)).alias("rows_est"))
-    )
-    return counts.filter(F.col("rows_est") >= F.lit(share * total))
+    counts = durable(mart.groupBy("departure_station_rus_code").agg(F.count("*").alias("rows_est")))
+    total = counts.agg(F.sum("rows_est")).first()[0] or 0
+    return counts.filter(F.col("departure_station_rus_code").isNotNull() & (F.col("rows_est") >= share * total))

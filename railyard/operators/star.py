@@ -2,12 +2,15 @@
 
 Large inputs (landing rows, fact) only meet small ones through joins on keys; every
 "one row per key" step is an aggregate with map-side combining (see `latest_per_key`).
-Dimension lookups are resolved once per distinct lookup tuple, which is
-dimension-sized, and joined back to the rows.
+Dimensions are reduced to one id per lookup tuple before they meet the rows, so a lookup
+never multiplies rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,50 +41,40 @@ def _unique(columns: list[str]) -> list[str]:
     return list(dict.fromkeys(columns))
 
 
-def resolve_dimension(rows: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Id of `spec`'s dimension for each distinct lookup tuple of `rows`.
+def attach_id(rows: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """`rows` plus the id of `spec`'s dimension, NULL where nothing matches.
 
-    Lookup columns compare plainly (NULL never matches) or null-safely as the spec
-    says. Among several matches the row whose whole natural key matches null-safely
-    wins, then the lowest id. Returns the tuple columns plus the id (NULL if none).
+    Lookup columns compare plainly (NULL never matches) or null-safely as the spec says.
+    A dimension row whose whole natural key matches null-safely wins; then the lowest id does.
     """
-    tuple_cols = _unique(spec.lookup_null_safe + spec.lookup_plain + spec.key)
-    tuples = rows.select(*tuple_cols).distinct()
-    d = dim.select(*[F.col(c).alias("_d_" + c) for c in _unique([spec.id_col] + tuple_cols)])
-    cond = F.lit(True)
-    for c in spec.lookup_plain:
-        cond = cond & (tuples[c] == d["_d_" + c])
-    for c in spec.lookup_null_safe:
-        cond = cond & tuples[c].eqNullSafe(d["_d_" + c])
-    natural = F.lit(True)
-    for c in spec.key:
-        natural = natural & tuples[c].eqNullSafe(d["_d_" + c])
-    candidates = tuples.join(d, cond, "left").select(
-        *tuple_cols,
-        F.col("_d_" + spec.id_col).alias(spec.id_col),
-        F.coalesce(natural & F.col("_d_" + spec.id_col).isNotNull(), F.lit(False)).alias("_natural"),
-    )
-    best = latest_per_key(candidates, tuple_cols, [F.col("_natural"), -F.col(spec.id_col)], keep=[spec.id_col])
-    return best
+    lookup = _unique(spec.lookup_null_safe + spec.lookup_plain)
+    whole = _unique(lookup + spec.key)
+    found = []
+    for columns in [whole] if set(whole) == set(lookup) else [whole, lookup]:
+        ids = dim.groupBy(*[F.col(c).alias("_d_" + c) for c in columns]).agg(F.min(spec.id_col).alias(f"_id{len(found)}"))
+        same = [
+            F.col(c) == F.col("_d_" + c) if c in spec.lookup_plain else F.col(c).eqNullSafe(F.col("_d_" + c)) for c in columns
+        ]
+        rows = rows.join(ids, reduce(and_, same), "left").drop(*["_d_" + c for c in columns])
+        found.append(f"_id{len(found)}")
+    return rows.withColumn(spec.id_col, F.coalesce(*found)).drop(*found)
 
 
 def attach_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """`rows` plus wagon_id, sender_id, consignee_id and cargo_id from the given dimensions."""
-    out = rows
     for spec in model.DIMENSIONS:
-        resolved = resolve_dimension(rows, dims[spec.name], spec)
-        tuple_cols = [c for c in resolved.columns if c != spec.id_col]
-        r = resolved.select(*[F.col(c).alias("_r_" + c) for c in resolved.columns])
-        cond = F.lit(True)
-        for c in tuple_cols:
-            cond = cond & out[c].eqNullSafe(r["_r_" + c])
-        out = out.join(r, cond, "left").select(*out.columns, F.col("_r_" + spec.id_col).alias(spec.id_col))
-    return out
-
-
-def fact_survivors(resolved: DataFrame) -> DataFrame:
-    """One row per shipment key: resolved sender first, then newest load_dttm, then greatest stg_id."""
-    order = [F.col("sender_id").isNotNull(), F.col("load_dttm"), F.col("stg_id")]
+        rows = attach_id(rows, dims[spec.name], spec)
+    return rows
+
+
+def row_order(columns: list[str]) -> Column:
+    """A value that orders rows by `columns`, NULL highest, as the numbering of landing rows does."""
+    return F.struct(*[part for c in columns for part in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c))])
+
+
+def fact_survivors(resolved: DataFrame, last: Column | None = None) -> DataFrame:
+    """One row per shipment key: resolved sender first, then newest load_dttm, then greatest stg_id or `last`."""
+    order = [F.col("sender_id").isNotNull(), F.col("load_dttm"), F.col("stg_id") if last is None else last]
     return latest_per_key(resolved, model.FACT_KEY, order)
 
 
@@ -105,23 +98,27 @@ def upsert_fact(fact: DataFrame, survivors: DataFrame, first_new_id: int | None
     )
 
 
-def latest_fact(fact: DataFrame) -> DataFrame:
-    """One fact row per shipment key: greatest load_dttm, ties to the lowest shipment_id."""
-    return latest_per_key(fact.select(*model.FACT_COLUMNS), model.FACT_KEY, [F.col("load_dttm"), -F.col("shipment_id")])
-
-
-def star_join(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Wide datamart rows: latest fact per key joined to the four dimensions by id (left joins).
+def star_join(fact: DataFrame, dims: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
+    """Datamart rows: the latest fact row per shipment key, joined to the dimensions by id (left joins).
 
-    The datamart id is the chosen fact row's shipment_id, which is unique per key.
+    Latest is the greatest load_dttm, then the lowest shipment_id, which becomes the
+    datamart id. Only `columns` are built (default: all), so a report reads the fact
+    columns and dimensions that it needs.
     """
-    f = latest_fact(fact)
-    out = f.select(F.col("shipment_id").alias("id"), *model.DATAMART_FACT_COLUMNS,
-                   *[spec.id_col for spec, _ in model.DATAMART_BLOCKS])
-    for spec, cols in model.DATAMART_BLOCKS:
-        d = dims[spec.name].select(F.col(spec.id_col).alias("_j_" + spec.id_col), *cols)
-        out = out.join(d, out[spec.id_col] == d["_j_" + spec.id_col], "left").drop("_j_" + spec.id_col)
-    return out.select(*model.DATAMART_COLUMNS)
+    wanted = columns or model.DATAMART_COLUMNS
+    blocks = [(spec, [c for c in wanted if c in block]) for spec, block in model.DATAMART_BLOCKS]
+    blocks = [(spec, block) for spec, block in blocks if block]
+    own = [c for c in wanted if c in model.DATAMART_FACT_COLUMNS]
+    needed = _unique([*model.FACT_KEY, "load_dttm", "shipment_id", *own, *(spec.id_col for spec, _ in blocks)])
+    order = [F.col("load_dttm"), -F.col("shipment_id")]
+    keep = [c for c in needed if c in own or c.endswith("_id") and (c != "shipment_id" or "id" in wanted)]
+    rows = latest_per_key(fact.select(*needed), model.FACT_KEY, order, keep=keep)
+    if "id" in wanted:
+        rows = rows.withColumnRenamed("shipment_id", "id")
+    for spec, block in blocks:
+        dim = dims[spec.name].select(F.col(spec.id_col).alias("_j"), *block)
+        rows = rows.join(dim, F.col(spec.id_col) == F.col("_j"), "left").drop("_j")
+    return rows.select(*wanted)
 
 
 def merge_datamart(mart: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -43,20 +43,21 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str, with_snapshot: bool = True) -> Warehouse:
-    """A new warehouse holding the snapshot tables and the ledger of earlier loads."""
+def seeded_warehouse(spark: SparkSession, data_dir: str, tables: list[str] = SNAPSHOT_TABLES, with_datamart: bool = True) -> Warehouse:
+    """A new warehouse holding the given snapshot tables and the ledger of earlier loads."""
     wh = Warehouse(spark, new_root(spark))
-    if with_snapshot:
-        seed(wh, snapshot(spark, data_dir))
-    wh.append("processed_files", ledger(spark, data_dir))
+    given = {name: read_table(spark, data_dir, name) for name in tables}
+    seed(wh, given | {"processed_files": ledger(spark, data_dir)}, with_datamart)
     return wh
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, through: str = "datamart", **kwargs) -> tuple[Warehouse, LoadResult]:
-    """Seed a new warehouse and run one load of the dropped files through `through`.
-
-    The staging job alone ("landing") needs only the ledger, so the snapshot is not copied for it.
-    """
-    wh = seeded_warehouse(spark, data_dir, with_snapshot=through != "landing")
-    result = run_load(spark, wh, files(spark, data_dir), lines(spark, data_dir), through=through, **kwargs)
+def loaded_warehouse(
+    spark: SparkSession, data_dir: str, through: str = "datamart", dimensions: list[model.DimensionSpec] = model.DIMENSIONS
+) -> tuple[Warehouse, LoadResult]:
+    """Seed a new warehouse with the tables that the load reads, and run it through `through`."""
+    tables = {"landing": [], "work_dedup": [], "dimensions": [spec.name for spec in dimensions]}.get(through, SNAPSHOT_TABLES)
+    wh = seeded_warehouse(spark, data_dir, tables, with_datamart=through == "datamart")
+    result = run_load(
+        spark, wh, files(spark, data_dir), lines(spark, data_dir), through=through, dimensions=dimensions
+    )
     return wh, result

@@ -1,20 +1,20 @@
-"""One warehouse load: landed rows through deduplication, dimensions, fact and datamart.
-
-Order of writes: landing and quarantine, deduplicated work table, the four
-dimensions, the fact (touched months only), the datamart (touched months only), the
-load log, and the processed-files ledger last. Load times come from the files' drop
-times, and every step derives from the rows of this load rather than from what an
-earlier step changed, so a load that stops after any write and is run again ends in
-the same state as one uninterrupted run; running it a third time changes nothing
-(every file is then in the ledger).
+"""One warehouse load: dropped files through staging, deduplication, dimensions, fact and datamart.
+
+Tables are written in that order, then the load log and the ledger of processed files.
+All of it becomes visible in one commit at the end, so a load that stops anywhere leaves
+the warehouse as it was and is simply run again. Load times come from the files' drop
+times, so a repeat stamps the same values. A replay of finished input changes nothing:
+accepted files are in the ledger, and rejected ones are in the log.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +24,12 @@ from railyard.operators.dedup import exact_distinct
 from railyard.operators.numbering import number_rows, sort_keys
 from railyard.operators.upsert import next_id
 from railyard.plans import staging
-from railyard.plans.store import Warehouse
+from railyard.plans.store import Warehouse, month_label
 from railyard.session import durable
 
 STEPS = ["landing", "work_dedup", "dimensions", "shipment_fact", "datamart"]
 
 
-def load_identity(accepted: DataFrame) -> str:
-    """Deterministic id of a load: an order-independent digest of its accepted files' contents."""
-    row = accepted.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("content_digest").cast("decimal(38,0)")).cast("string").alias("h"),
-        F.sum(F.xxhash64(F.concat_ws("|", "content_digest", "file_name")).cast("decimal(38,0)")).cast("string").alias("g"),
-    ).first()
-    return f"load-{row['n']}-{(row['h'] or '0').replace('-', 'm')}-{(row['g'] or '0').replace('-', 'm')}"
-
-
 def dedup_rows(landing: DataFrame) -> DataFrame:
     """Distinct landing rows numbered 1..N in the order of all 42 columns, NULLs last."""
     distinct = exact_distinct(landing.select(*model.LANDING_COLUMNS))
@@ -47,16 +37,12 @@ def dedup_rows(landing: DataFrame) -> DataFrame:
     return numbered.select("stg_id", *model.LANDING_COLUMNS)
 
 
-def touched_months(rows: DataFrame) -> list[str | None]:
-    """Shipment months present in `rows` (at most one value per calendar month, so tiny)."""
-    return [r[0] for r in rows.select(star.month_of(F.col("shipment_date"))).distinct().collect()]
-
-
 @dataclass
 class LoadResult:
-    load_id: str
+    """What one load did: its files' outcomes and the rows it landed."""
+
     staged: staging.Staged
-    months: list[str | None]
+    landing: DataFrame
 
 
 def run_load(
@@ -68,86 +54,88 @@ def run_load(
     after_write: Callable[[str], None] | None = None,
     clock: _dt.datetime | None = None,
     through: str = "datamart",
+    dimensions: Sequence[model.DimensionSpec] = tuple(model.DIMENSIONS),
     only_files: DataFrame | None = None,
     survivors_from_history: bool = False,
 ) -> LoadResult:
-    """Run one load of the dropped `files` (manifest) whose decoded `lines` are given.
+    """Run one load of the dropped `files` (manifest) whose decoded `lines` are given, and commit it.
 
     `through` stops the warehouse part after that step ("landing" is the staging job
-    alone); the load log and the ledger are always written last. `after_write` is
-    called with each table name once that table is written. `only_files` limits the
-    load to some files of the manifest; with `survivors_from_history` each shipment
-    key's fact survivor is chosen among all rows of that key landed so far, not only
-    this load's (used when files arrive one at a time).
+    alone), and `dimensions` limits which of them are updated; the load log and the
+    ledger are always written last. `after_write` is called with each table's name once
+    that table is written. `only_files` limits the load to some files of the manifest;
+    with `survivors_from_history` each shipment key's fact survivor is chosen among all
+    rows of that key landed so far, not only this load's (used when files arrive one at
+    a time).
     """
-    last = STEPS.index(through)
     started = clock or _dt.datetime.now()
     notify = after_write or (lambda table: None)
-    staged = staging.stage(files, lines, wh.read("processed_files"), drop_folder, only_files)
-    load_id = load_identity(staged.attempted)
+    log = wh.read("load_log")
+    failed = log.filter(F.col("status") == "failed")
+    staged = staging.stage(files, lines, wh.read("processed_files"), drop_folder, only_files, failed)
 
-    # Landing rows of this load, written once and read back by every later step.
-    wh.replace_partitions("landing", staged.landing.withColumn("load_id", F.lit(load_id)), load_id)
+    landing = wh.append("landing", staged.landing)
     notify("landing")
-    wh.replace_partitions("quarantine", staged.quarantine.withColumn("load_id", F.lit(load_id)), load_id)
-    notify("quarantine")
-    landing = wh.read("landing", partitions=[load_id])
-    months: list[str | None] = []
-    if last >= 1:
-        months = _warehouse_steps(wh, landing, load_id, notify, last, survivors_from_history)
-
-    _append_log(wh, staged, load_id, started)
+    if not staged.rejected.isEmpty():
+        wh.append("quarantine", staged.quarantine)
+        notify("quarantine")
+    if through != "landing" and not staged.accepted.isEmpty():
+        _warehouse_steps(wh, landing, notify, STEPS.index(through), dimensions, survivors_from_history)
+
+    wh.append("load_log", _log_rows(staged, next_id(log, "log_id"), started))
     notify("load_log")
-    _append_ledger(wh, staged, started)
+    wh.append("processed_files", staging.ledger_rows(staged, started))
     notify("processed_files")
-    wh.drop_own_staging()
-    return LoadResult(load_id, staged, months)
+    wh.commit()
+    return LoadResult(staged, landing)
 
 
 def _warehouse_steps(
-    wh: Warehouse, landing: DataFrame, load_id: str, notify, last: int, from_history: bool
-) -> list[str | None]:
-    wh.replace("work_dedup", dedup_rows(landing), load_id)
-    notify("work_dedup")
-    dedup = wh.read("work_dedup")
-    if last < 2:
-        return []
-
-    for spec in model.DIMENSIONS:
-        wh.replace(spec.name, star.upsert_dimension(wh.read(spec.name), landing, spec), load_id)
+    wh: Warehouse,
+    landing: DataFrame,
+    notify: Callable[[str], None],
+    last: int,
+    dimensions: Sequence[model.DimensionSpec],
+    from_history: bool,
+) -> None:
+    if not from_history:
+        wh.replace("work_dedup", dedup_rows(landing))
+        notify("work_dedup")
+    if last < STEPS.index("dimensions"):
+        return
+
+    def update(spec: model.DimensionSpec) -> None:
+        wh.replace(spec.name, star.upsert_dimension(wh.read(spec.name), landing, spec))
+
+    # The dimensions don't depend on each other, and each takes a few short jobs.
+    with ThreadPoolExecutor(len(dimensions)) as pool:
+        list(pool.map(inheritable_thread_target(update), dimensions))
+    for spec in dimensions:
         notify(spec.name)
-    dims = {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS}
+    if last < STEPS.index("shipment_fact"):
+        return
 
-    months = touched_months(dedup)
-    if last < 3:
-        return months
-    pool = dedup
+    dims = {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS}
+    months = [row[0] for row in landing.select(month_label(F.col("shipment_date"))).distinct().collect()]
     if from_history:
-        keys = dedup.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY]).distinct()
-        history = wh.read("landing")
-        pool = dedup_rows(history.join(keys, _key_match(history, "_k_"), "left_semi"))
-    survivors = durable(star.fact_survivors(star.attach_ids(pool, dims)))
-    old_fact = wh.read("shipment_fact", partitions=months)
+        keys = landing.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY]).distinct()
+        landed = wh.read("landing", months)
+        pool = star.attach_ids(landed.join(keys, _key_match(landed, "_k_"), "left_semi"), dims)
+        survivors = star.fact_survivors(pool, star.row_order(model.LANDING_COLUMNS))
+    else:
+        survivors = star.fact_survivors(star.attach_ids(wh.read("work_dedup"), dims))
+    survivors = durable(survivors)
     first_id = next_id(wh.read("shipment_fact"), "shipment_id")
-    new_fact = star.upsert_fact(old_fact, survivors, first_new_id=first_id)
-    wh.replace_partitions(
-        "shipment_fact", new_fact.withColumn("shipment_month", star.month_of(F.col("shipment_date"))), load_id
-    )
+    wh.replace_months("shipment_fact", star.upsert_fact(wh.read("shipment_fact", months), survivors, first_new_id=first_id))
     notify("shipment_fact")
-    if last < 4:
-        return months
-
-    fact_now = wh.read("shipment_fact", partitions=months)
-    touched = fact_now.join(
-        survivors.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY]),
-        _key_match(fact_now, "_k_"),
-        "left_semi",
-    )
-    fresh = star.star_join(touched, dims)
-    merged = star.merge_datamart(wh.read("datamart", partitions=months), fresh)
-    wh.replace_partitions("datamart", merged.withColumn("shipment_month", star.month_of(F.col("shipment_date"))), load_id)
+    if last < STEPS.index("datamart"):
+        return
+
+    fact = wh.read("shipment_fact", months)
+    keys = survivors.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY])
+    touched = fact.join(keys, _key_match(fact, "_k_"), "left_semi")
+    wh.replace_months("datamart", star.merge_datamart(wh.read("datamart", months), star.star_join(touched, dims)))
     notify("datamart")
-    return months
 
 
 def _key_match(df: DataFrame, prefix: str):
@@ -157,28 +145,11 @@ def _key_match(df: DataFrame, prefix: str):
     return cond
 
 
-def _append_log(wh: Warehouse, staged: staging.Staged, load_id: str, started: _dt.datetime) -> None:
-    """Write this load's log rows as the load's own partition, so a repeated load replaces them."""
-    others = wh.read("load_log", with_partition=True).filter(F.col("load_id") != load_id)
-    base = next_id(others, "log_id")
-    numbered = number_rows(staging.load_log_rows(staged), sort_keys(["file_name", "file_id"]), "log_id", base)
-    out = numbered.select(
-        "log_id",
-        F.lit(started).cast("timestamp_ntz").alias("load_ts"),
-        F.lit("drop_folder").alias("source_table"),
-        F.lit("landing").alias("target_table"),
-        "file_name",
-        "rows_inserted",
-        "status",
-        "error_message",
-        F.lit(load_id).alias("load_id"),
+def _log_rows(staged: staging.Staged, first_id: int, started: _dt.datetime) -> DataFrame:
+    """The load-log rows of this load's files."""
+    numbered = number_rows(staging.load_log_rows(staged), sort_keys(["file_name", "file_id"]), "log_id", first_id)
+    return (
+        numbered.withColumn("load_ts", F.lit(started).cast("timestamp_ntz"))
+        .withColumn("source_table", F.lit("drop_folder"))
+        .withColumn("target_table", F.lit("landing"))
     )
-    wh.replace_partitions("load_log", out, load_id)
-
-
-def _append_ledger(wh: Warehouse, staged: staging.Staged, started: _dt.datetime) -> None:
-    """Add accepted files to the ledger; content already present is not added twice."""
-    existing = wh.read("processed_files")
-    rows = staging.ledger_rows(staged, started)
-    fresh = rows.join(existing.select("message_id"), "message_id", "left_anti")
-    wh.append("processed_files", fresh)

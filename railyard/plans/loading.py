@@ -6,7 +6,9 @@ the job produces (already written where the job writes one).
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from railyard import model
 from railyard.functions.dates import parse_mixed_date
 from railyard.operators import star
 from railyard.plans import jobs
-from railyard.plans.load import run_load
+from railyard.plans.load import LoadResult, run_load
 from railyard.plans.store import SCHEMAS, Warehouse, new_root, seed, start_empty
+from railyard.session import durable, read_table
 from railyard.sources import manifest
+from railyard.sources.csv_files import read_csv_files, read_headers
 
 
 def discover_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +32,11 @@ def discover_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load or skip each loadable file by content: seen before, or a copy of an earlier file."""
+    """Load or skip each loadable file by content: seen before, or a copy of an earlier file.
+
+    The files to load are staged, which marks them in the ledger, so that they are not read again.
+    """
+    jobs.loaded_warehouse(spark, data_dir, through="landing")
     decisions = manifest.skip_decisions(jobs.files(spark, data_dir), jobs.ledger(spark, data_dir))
     return decisions.select("file_id", "file_name", "action")
 
@@ -43,13 +51,13 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed landing rows of every accepted new file (the staging job: landing, log, ledger)."""
-    wh, result = jobs.loaded_warehouse(spark, data_dir, through="landing")
-    return wh.read("landing", partitions=[result.load_id])
+    _, result = jobs.loaded_warehouse(spark, data_dir, through="landing")
+    return result.landing
 
 
 def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files rejected whole, with their bad-cell count and columns; their lines go to quarantine."""
-    wh, result = jobs.loaded_warehouse(spark, data_dir, through="landing")
+    _, result = jobs.loaded_warehouse(spark, data_dir, through="landing")
     return result.staged.rejected
 
 
@@ -67,14 +75,13 @@ def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load-log rows written for each attempted file."""
-    wh, result = jobs.loaded_warehouse(spark, data_dir, through="landing")
-    log = wh.read("load_log", partitions=[result.load_id])
-    return log.select("file_name", "rows_inserted", "status", "error_message")
+    wh, _ = jobs.loaded_warehouse(spark, data_dir, through="landing")
+    return wh.read("load_log").select("file_name", "rows_inserted", "status", "error_message")
 
 
 def processed_files_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after a full load: earlier entries plus every accepted file."""
-    wh, _ = jobs.loaded_warehouse(spark, data_dir)
+    """The ledger after a load: earlier entries plus every accepted file."""
+    wh, _ = jobs.loaded_warehouse(spark, data_dir, through="landing")
     return wh.read("processed_files")
 
 
@@ -85,7 +92,7 @@ def dedup_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dimension_after_load(spark: SparkSession, data_dir: str, spec: model.DimensionSpec) -> DataFrame:
-    wh, _ = jobs.loaded_warehouse(spark, data_dir, through="dimensions")
+    wh, _ = jobs.loaded_warehouse(spark, data_dir, through="dimensions", dimensions=[spec])
     return wh.read(spec.name)
 
 
@@ -105,29 +112,25 @@ def merge_cargo_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_after_load(spark, data_dir, model.CARGO)
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, _ = jobs.loaded_warehouse(spark, data_dir, through="dimensions")
-    dims = {s.name: wh.read(s.name) for s in model.DIMENSIONS}
-    return wh, star.attach_ids(wh.read("work_dedup"), dims)
+    return star.attach_ids(wh.read("work_dedup"), {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS})
 
 
 def resolve_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wagon, sender, consignee and cargo id of every deduplicated landing row."""
-    _, resolved = _resolved(spark, data_dir)
-    return resolved.select("stg_id", "wagon_id", "sender_id", "consignee_id", "cargo_id")
+    return _resolved(spark, data_dir).select("stg_id", "wagon_id", "sender_id", "consignee_id", "cargo_id")
 
 
 def fact_survivor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one landed row per shipment key that goes to the fact."""
-    _, resolved = _resolved(spark, data_dir)
-    return star.fact_survivors(resolved).select(*model.FACT_KEY, "stg_id", "load_dttm", "sender_id")
+    return star.fact_survivors(_resolved(spark, data_dir)).select(*model.FACT_KEY, "stg_id", "load_dttm", "sender_id")
 
 
 def classify_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each surviving shipment as insert, update or stale against the fact before the load."""
-    wh, resolved = _resolved(spark, data_dir)
-    survivors = star.fact_survivors(resolved)
-    return star.classify_fact(survivors.select(*model.FACT_KEY, "load_dttm"), wh.read("shipment_fact")).select(
+    survivors = star.fact_survivors(_resolved(spark, data_dir)).select(*model.FACT_KEY, "load_dttm")
+    return star.classify_fact(survivors, read_table(spark, data_dir, "shipment_fact")).select(
         *model.FACT_KEY, "action", "target_rows"
     )
 
@@ -156,16 +159,18 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("datamart")
 
 
-def end_to_end_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full load from dropped files to datamart with log and ledger; returns the row count of each table."""
-    wh, result = jobs.loaded_warehouse(spark, data_dir)
-    tables = ["landing", "quarantine", "work_dedup", *[s.name for s in model.DIMENSIONS],
-              "shipment_fact", "datamart", "load_log", "processed_files"]
-    counts = [wh.read(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in tables]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.groupBy("table_name").agg(F.sum("row_count").cast("long").alias("row_count"))
+def load_csv_folder(spark: SparkSession, wh: Warehouse, folder: str) -> LoadResult:
+    """One full load of the CSV files dropped into `folder`: read, validate, land, and fold into the warehouse."""
+    headers = read_headers(spark, folder)
+    files = durable(manifest.list_folder(spark, folder, headers))
+    lines = read_csv_files(spark, folder, headers).join(files.select("file_id", "file_name"), "file_name").drop("file_name")
+    return run_load(spark, wh, files, lines, drop_folder=folder.rstrip("/") + "/")
+
+
+def table_sizes(wh: Warehouse) -> DataFrame:
+    """The row count of every warehouse table."""
+    counts = [wh.read(table).agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(table)) for table in SCHEMAS]
+    return reduce(DataFrame.unionByName, counts).select("table_name", "row_count")
 
 
 class StopLoad(RuntimeError):
@@ -175,39 +180,31 @@ class StopLoad(RuntimeError):
 def rerun_after_failure(spark: SparkSession, data_dir: str, stop_at: str = "shipment_fact") -> DataFrame:
     """Stop a load after writing `stop_at`, run it again, then once more; returns the fact.
 
-    The second run converges to the state of one uninterrupted load and the third
-    changes nothing, because load times come from the files and the ledger is last.
+    Each run opens the warehouse anew. The stopped one leaves no trace, the second one
+    loads everything, and the third changes nothing.
     """
-    wh = jobs.seeded_warehouse(spark, data_dir)
+    root = jobs.seeded_warehouse(spark, data_dir).root
     files, lines = jobs.files(spark, data_dir), jobs.lines(spark, data_dir)
 
     def stop(table: str) -> None:
         if table == stop_at:
             raise StopLoad(table)
 
-    try:
-        run_load(spark, wh, files, lines, after_write=stop)
-    except StopLoad:
-        pass
-    run_load(spark, wh, files, lines)
-    run_load(spark, wh, files, lines)
-    return wh.read("shipment_fact")
+    with contextlib.suppress(StopLoad):
+        run_load(spark, Warehouse(spark, root), files, lines, after_write=stop)
+    run_load(spark, Warehouse(spark, root), files, lines)
+    run_load(spark, Warehouse(spark, root), files, lines)
+    return Warehouse(spark, root).read("shipment_fact")
 
 
 def seed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demo mode: the warehouse becomes the snapshot; returns the seeded fact."""
+    """A warehouse started empty (live mode), then replaced by the snapshot (demo mode); returns the fact."""
     wh = Warehouse(spark, new_root(spark))
+    start_empty(wh)
     seed(wh, jobs.snapshot(spark, data_dir))
     return wh.read("shipment_fact")
 
 
-def live_mode_warehouse(spark: SparkSession) -> Warehouse:
-    """Live mode: a new warehouse whose tables all exist and are empty."""
-    wh = Warehouse(spark, new_root(spark))
-    start_empty(wh)
-    return wh
-
-
 LAYERS = {
     "staging": ["landing", "work_dedup", "wagon_extract", "sender_extract", "consignee_extract", "cargo_extract",
                 "load_log"],
@@ -217,31 +214,43 @@ LAYERS = {
 }
 
 
+EXTRACTS = {spec.name.replace("_dim", "_extract"): spec for spec in model.DIMENSIONS}
+
+
 def _table_schema(name: str):
-    if name.endswith("_extract"):
-        spec = {s.name.replace("_dim", "_extract"): s for s in model.DIMENSIONS}[name]
-        return SCHEMAS[spec.name]
-    return SCHEMAS[name]
+    return SCHEMAS[EXTRACTS[name].name if name in EXTRACTS else name]
 
 
-def create_warehouse_tables(spark: SparkSession, data_dir: str | None = None, root: str | None = None) -> DataFrame:
-    """Create the four layers and their typed tables, columns commented with their file labels.
+def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the four layers with their typed, commented tables, and fill them from one load.
 
-    Returns one row per created table: layer, table_name, columns.
+    Returns one row per table: layer, table_name, columns, row_count.
     """
-    root = root or new_root(spark, "catalog")
+    wh, result = jobs.loaded_warehouse(spark, data_dir)
+    root = new_root(spark, "catalog")
     stamp = _dt.datetime.now().strftime("%Y%m%d%H%M%S%f")
     created = []
     for layer, tables in LAYERS.items():
-        db = f"railyard_{layer}_{stamp}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} COMMENT '{layer} layer' LOCATION '{root}/{layer}'")
+        database = f"railyard_{layer}_{stamp}"
+        spark.sql(f"CREATE DATABASE {database} COMMENT '{layer} layer' LOCATION '{root}/{layer}'")
         for table in tables:
             schema = _table_schema(table)
-            cols = ", ".join(
+            columns = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}"
                 + (f" COMMENT '{model.RUSSIAN_BY_ENGLISH[f.name]}'" if f.name in model.RUSSIAN_BY_ENGLISH else "")
                 for f in schema.fields
             )
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({cols}) USING parquet COMMENT '{table}'")
-            created.append((layer, table, len(schema.fields)))
-    return spark.createDataFrame(created, "layer string, table_name string, columns int")
+            spark.sql(f"CREATE TABLE {database}.{table} ({columns}) USING parquet COMMENT '{table}'")
+            if table in EXTRACTS:
+                source = star.dimension_source(result.landing, EXTRACTS[table])
+                rows = source.withColumn(EXTRACTS[table].id_col, F.lit(None).cast("long"))
+            else:
+                rows = wh.read(table)
+            rows.select(*schema.fieldNames()).write.insertInto(f"{database}.{table}")
+            counted = spark.table(f"{database}.{table}").agg(F.count("*").alias("row_count"))
+            created.append(
+                counted.select(
+                    F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(len(schema)).alias("columns"), "row_count"
+                )
+            )
+    return reduce(DataFrame.unionByName, created)

@@ -2,8 +2,8 @@
 
 Input is the manifest of dropped files and their decoded lines (one row per line:
 `file_id` plus the 40 raw text cells, as any reader in `railyard.sources` produces).
-Everything is one lazy plan: the per-file decisions are small (one row per file) and
-join back to the lines, so the lines are scanned once and never leave the executors.
+One pass over the lines decides every file and is made durable, one row per file. The
+lines of accepted files are then typed in a second pass.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railyard import model
 from railyard.functions import cells
+from railyard.session import durable
 from railyard.sources import manifest
 
 _FILE_COLUMNS = ["file_id", "path", "file_name", "suffix", "size_bytes", "dropped_at", "content_digest", "header_lang"]
@@ -32,52 +33,49 @@ def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def cell_violations(cleaned: DataFrame) -> DataFrame:
-    """One row per bad cell: file_id, column_name, raw_value, rule. Rows with no bad cell are dropped early."""
-    rules = cleaned.select(
-        "file_id",
-        *[F.col(c) for c in cells.CHECKED_COLUMNS],
-        *[cells.violation_rule(c, F.col(c)).alias("_rule_" + c) for c in cells.CHECKED_COLUMNS],
-    )
-    found = F.array_compact(
+    """Bad cells grouped by value: file_id, column_name, raw_value, rule and their number, `cells`.
+
+    The counts are made durable before rows without a bad cell are dropped. A filter on
+    top of the rules would make the optimizer combine dozens of their expressions.
+    """
+    rules = {c: cells.violation_rule(c, F.col(c)) for c in cells.CHECKED_COLUMNS}
+    bad = F.array_compact(
         F.array(
             *[
-                F.when(
-                    F.col("_rule_" + c).isNotNull(),
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), F.col("_rule_" + c).alias("rule")),
-                )
-                for c in cells.CHECKED_COLUMNS
+                F.when(rule.isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), rule.alias("rule")))
+                for c, rule in rules.items()
             ]
         )
     )
-    return (
-        rules.select("file_id", found.alias("_bad"))
-        .filter(F.size("_bad") > 0)
-        .select("file_id", F.explode("_bad").alias("_v"))
-        .select("file_id", "_v.column_name", "_v.raw_value", "_v.rule")
-    )
+    found = cleaned.select("file_id", F.explode_outer(bad).alias("bad")).groupBy("file_id", "bad.column_name", "bad.raw_value", "bad.rule")
+    return durable(found.agg(F.count("*").alias("cells"))).filter(F.col("column_name").isNotNull())
 
 
-def rejected_files(attempted: DataFrame, violations: DataFrame) -> DataFrame:
-    """Attempted files a load must reject whole: no known header, or at least one bad cell."""
-    per_file = violations.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("bad_cells"),
-        F.array_sort(F.collect_set("column_name")).alias("bad_columns"),
-    )
-    no_header = F.col("header_lang") == "none"
-    return (
-        attempted.select("file_id", "file_name", "header_lang")
-        .join(per_file, "file_id", "left")
-        .filter(no_header | (F.col("bad_cells") > 0))
-        .select(
+def decide_files(attempted: DataFrame, lines: DataFrame) -> DataFrame:
+    """`attempted` with `lines`, `bad_cells`, `bad_columns` and `reason`, NULL for a file that lands.
+
+    A file is rejected whole if it has no known header or holds a bad cell.
+    """
+    cleaned = clean_lines(lines, attempted)
+    bad = [F.count_if(cells.violation_rule(c, F.col(c)).isNotNull()).alias(c) for c in cells.CHECKED_COLUMNS]
+    counts = cleaned.groupBy("file_id").agg(F.count("*").alias("lines"), *bad)
+    columns = F.array(*[F.when(F.col(c) > 0, F.lit(c)) for c in cells.CHECKED_COLUMNS])
+    per_file = durable(
+        counts.select(
             "file_id",
-            "file_name",
-            F.when(no_header, F.lit("no_header")).otherwise(F.lit("bad_cells")).alias("reason"),
-            F.when(no_header, F.lit(0)).otherwise(F.col("bad_cells")).cast("long").alias("bad_cells"),
-            F.when(no_header, F.array().cast("array<string>"))
-            .otherwise(F.col("bad_columns"))
-            .alias("bad_columns"),
+            "lines",
+            sum((F.col(c) for c in cells.CHECKED_COLUMNS), F.lit(0)).alias("_bad"),
+            F.array_sort(F.array_compact(columns)).alias("_columns"),
         )
     )
+    no_header = F.col("header_lang") == "none"
+    return attempted.join(per_file, "file_id", "left").select(
+        *attempted.columns,
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.when(no_header, 0).otherwise(F.coalesce("_bad", F.lit(0))).cast("long").alias("bad_cells"),
+        F.when(no_header | F.col("_columns").isNull(), F.array().cast("array<string>")).otherwise(F.col("_columns")).alias("bad_columns"),
+        F.when(no_header, "no_header").when(F.col("_bad") > 0, "bad_cells").alias("reason"),
+    )
 
 
 def typed_landing(cleaned: DataFrame) -> DataFrame:
@@ -91,16 +89,20 @@ def typed_landing(cleaned: DataFrame) -> DataFrame:
 
 @dataclass
 class Staged:
-    """Every product of one staging pass, each a lazy DataFrame."""
+    """What staging makes of the dropped files. `outcomes` is durable, the rest is lazy."""
 
-    decisions: DataFrame  # loadable files with action load/skip_seen/skip_copy
-    attempted: DataFrame  # files this load tries (action 'load')
-    violations: DataFrame  # bad cells of attempted files
-    rejected: DataFrame  # attempted files rejected whole
-    accepted: DataFrame  # attempted files that land
+    outcomes: DataFrame  # every attempted file with its line count and, if rejected, the reason
     landing: DataFrame  # typed landing rows of accepted files
     quarantine: DataFrame  # raw lines of rejected files
-    lines_per_file: DataFrame  # file_id, lines (attempted files)
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.outcomes.filter(F.col("reason").isNull())
+
+    @property
+    def rejected(self) -> DataFrame:
+        rejected = self.outcomes.filter(F.col("reason").isNotNull())
+        return rejected.select("file_id", "file_name", "reason", "bad_cells", "bad_columns")
 
 
 def stage(
@@ -109,56 +111,41 @@ def stage(
     ledger: DataFrame,
     drop_folder: str = model.DEFAULT_DROP_FOLDER,
     only_files: DataFrame | None = None,
+    failed: DataFrame | None = None,
 ) -> Staged:
     """Stage the dropped files; `only_files` (file_id) limits the attempt to some files, as a stream does.
 
     Skip decisions always follow the whole manifest's load order, so which files load
-    does not depend on how files are grouped into runs.
+    does not depend on how files are grouped into runs. Content in `failed`
+    (content_digest) was rejected and logged before; it is not attempted again.
     """
     decisions = manifest.skip_decisions(files, ledger, drop_folder)
     attempted = decisions.filter(F.col("action") == "load").drop("action")
     if only_files is not None:
         attempted = attempted.join(only_files.select("file_id"), "file_id", "left_semi")
-    cleaned = clean_lines(lines, attempted)
-    violations = cell_violations(cleaned)
-    rejected = rejected_files(attempted, violations)
-    accepted = attempted.join(rejected.select("file_id"), "file_id", "left_anti")
-    landing = typed_landing(clean_lines(lines, accepted))
-    quarantine = lines.join(rejected.select("file_id", "reason"), "file_id")
-    lines_per_file = lines.join(attempted.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines")
+    if failed is not None:
+        attempted = attempted.join(failed.select("content_digest"), "content_digest", "left_anti")
+    outcomes = durable(decide_files(attempted.select(*[c for c in _FILE_COLUMNS if c in attempted.columns]), lines))
+    rejected = outcomes.filter(F.col("reason").isNotNull()).select("file_id", "reason")
+    return Staged(
+        outcomes,
+        typed_landing(clean_lines(lines, outcomes.filter(F.col("reason").isNull()))),
+        lines.join(rejected, "file_id"),
     )
-    return Staged(decisions, attempted, violations, rejected, accepted, landing, quarantine, lines_per_file)
 
 
 def load_log_rows(staged: Staged) -> DataFrame:
     """One load-log row per attempted file: landed line count and success or failure."""
-    rejected = staged.rejected.select(
+    landed = F.col("reason").isNull()
+    cells_found = F.concat(F.lit(" ("), F.col("bad_cells"), F.lit(" in "), F.array_join("bad_columns", ", "), F.lit(")"))
+    message = F.concat(F.lit("rejected: "), F.col("reason"), F.when(F.col("bad_cells") > 0, cells_found).otherwise(""))
+    return staged.outcomes.select(
         "file_id",
-        F.concat(
-            F.lit("rejected: "),
-            F.col("reason"),
-            F.when(
-                F.col("reason") == "bad_cells",
-                F.concat(F.lit(" ("), F.col("bad_cells").cast("string"), F.lit(" in "),
-                         F.array_join("bad_columns", ", "), F.lit(")")),
-            ).otherwise(F.lit("")),
-        ).alias("error_message"),
-    )
-    return (
-        staged.attempted.select("file_id", "file_name")
-        .join(staged.lines_per_file, "file_id", "left")
-        .join(rejected, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            F.when(F.col("error_message").isNull(), F.coalesce(F.col("lines"), F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("long")
-            .alias("rows_inserted"),
-            F.when(F.col("error_message").isNull(), F.lit("success")).otherwise(F.lit("failed")).alias("status"),
-            "error_message",
-        )
+        "file_name",
+        "content_digest",
+        F.when(landed, F.col("lines")).otherwise(0).alias("rows_inserted"),
+        F.when(landed, "success").otherwise("failed").alias("status"),
+        F.when(~landed, message).alias("error_message"),
     )
 
 

@@ -1,29 +1,33 @@
-"""The warehouse as Parquet tables under one root folder.
-
-Layout: `<root>/<table>/`; the fact and the datamart are partitioned by shipment month
-(`shipment_month=yyyy-MM`), the landing table by load. A table is never overwritten
-while it is being read: the next state is first written to a staged copy under
-`<root>/_staging/<load_id>/<table>/`, and the live table is then replaced (whole, or
-only the touched partitions) from that copy. If a run stops after staging, the next
-run with the same input re-applies the staged copy instead of recomputing it, so a
-repeated load converges to the state of one uninterrupted load.
+"""The warehouse as versioned Parquet tables under one root folder.
+
+A load writes every new table state once, to a folder of its own. `commit` then makes
+all of them visible together with one small file that lists each table's current
+folders. A load that stops earlier leaves the warehouse as it was, because nothing
+points at its folders. No table is overwritten while somebody reads it.
+
+Landing rows, fact and datamart are split by shipment month, so a load rewrites only the
+months it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import copy
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railyard import model
+from railyard.operators.star import month_of, star_join
+from railyard.session import scratch_path
 
-PARTITION_COLUMN = {
-    "shipment_fact": "shipment_month",
-    "datamart": "shipment_month",
-    "landing": "load_id",
-    "quarantine": "load_id",
-    "load_log": "load_id",
-}
+MONTHLY_TABLES = ("landing", "shipment_fact", "datamart")
+NO_MONTH = "none"  # the part of rows without a shipment date
+
+_PART = "shipment_month"
+_WHOLE = "all"
 
 
 def _fact_schema() -> T.StructType:
@@ -70,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("rows_inserted", T.LongType()),
             T.StructField("status", T.StringType()),
             T.StructField("error_message", T.StringType()),
+            T.StructField("content_digest", T.StringType()),
         ]
     ),
     "processed_files": T.StructType(
@@ -86,123 +91,125 @@ for _spec in model.DIMENSIONS:
 
 
 class FileSystem:
-    """Existence checks and removal through Hadoop's FileSystem, so any cluster store works."""
+    """Small files and listings through Hadoop's FileSystem, so any cluster store works."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _path(self, path: str):
+    def resolve(self, path: str):
+        """The Hadoop path and the file system that holds it."""
         p = self._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self._conf)
 
-    def exists(self, path: str) -> bool:
-        p, fs = self._path(path)
-        return bool(fs.exists(p))
-
-    def delete(self, path: str) -> None:
-        p, fs = self._path(path)
-        fs.delete(p, True)
+    def names(self, folder: str) -> list[str]:
+        """Names of the entries in a folder; none if it doesn't exist."""
+        p, fs = self.resolve(folder)
+        return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+    def read_text(self, path: str) -> str:
+        p, fs = self.resolve(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file whole or not at all; fails if it exists."""
+        draft, fs = self.resolve(f"{path}.{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if not fs.rename(draft, self.resolve(path)[0]):
+            raise FileExistsError(path)
 
 
 class Warehouse:
-    """Warehouse tables under `root`; every write goes through a staged copy."""
+    """Warehouse tables under `root`: reads see this object's writes, others see them after `commit`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
-        self._made_staging: list[str] = []
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def exists(self, table: str) -> bool:
-        return self.fs.exists(self.path(table) + "/_SUCCESS") or self.fs.exists(self.path(table) + "/_committed")
-
-    def _schema(self, table: str, with_partition: bool) -> T.StructType:
-        schema = SCHEMAS[table]
-        part = PARTITION_COLUMN.get(table)
-        if with_partition and part:
-            schema = T.StructType(list(schema.fields) + [T.StructField(part, T.StringType())])
-        return schema
-
-    def read(self, table: str, partitions: list[str] | None = None, with_partition: bool = False) -> DataFrame:
-        """The live table (empty with its schema if never written); optionally only some partitions."""
-        schema = self._schema(table, True)
-        if not self.fs.exists(self.path(table)):
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        part = PARTITION_COLUMN.get(table)
-        if part and partitions is not None:
-            values = [p for p in partitions if p is not None]
-            cond = F.col(part).isin(*values) if values else F.lit(False)
-            if any(p is None for p in partitions):
-                cond = cond | F.col(part).isNull()
-            df = df.filter(cond)
-        if not with_partition:
-            df = df.select(*SCHEMAS[table].fieldNames())
-        return df
-
-    def _stage(self, table: str, df: DataFrame, load_id: str) -> str:
-        staged = f"{self.root}/_staging/{load_id}/{table}"
-        if not self.fs.exists(staged + "/_SUCCESS"):
-            df.write.mode("overwrite").parquet(staged)
-            self._made_staging.append(staged)
-        return staged
-
-    def replace(self, table: str, df: DataFrame, load_id: str) -> None:
-        """Replace the whole table with `df` (written to a staged copy first)."""
-        staged = self._stage(table, df.select(*self._schema(table, True).fieldNames()), load_id)
-        out = self.spark.read.parquet(staged).write.mode("overwrite")
-        part = PARTITION_COLUMN.get(table)
-        if part:
-            out = out.partitionBy(part)
-        out.parquet(self.path(table))
-
-    def replace_partitions(self, table: str, df: DataFrame, load_id: str) -> None:
-        """Overwrite only the partitions present in `df`, which carries the partition column."""
-        part = PARTITION_COLUMN[table]
-        staged = self._stage(table, df.select(*self._schema(table, True).fieldNames()), load_id)
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path(table))
+        numbers = [int(name[:-5]) for name in self.fs.names(f"{self.root}/_states") if name.endswith(".json")]
+        self.version = max(numbers, default=0)
+        self._folders: dict[str, dict[str, list[str]]] = (
+            json.loads(self.fs.read_text(self._state_file(self.version))) if self.version else {}
         )
 
-    def append(self, table: str, df: DataFrame) -> None:
-        df.select(*SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))
-
-    def drop_own_staging(self) -> None:
-        """Remove the staged copies this object wrote (never anything it did not make)."""
-        for staged in self._made_staging:
-            self.fs.delete(staged)
-        self._made_staging.clear()
+    def _state_file(self, version: int) -> str:
+        return f"{self.root}/_states/{version:012d}.json"
+
+    def _load(self, table: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*folders)
+
+    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """The table, or only some shipment months of it; empty if nothing was written."""
+        parts = self._folders.get(table, {})
+        chosen = parts if months is None else [month for month in months if month in parts]
+        return self._load(table, [folder for part in chosen for folder in parts[part]])
+
+    def _write(self, table: str, rows: DataFrame) -> dict[str, list[str]]:
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        rows = rows.select(*SCHEMAS[table].fieldNames())
+        if table not in MONTHLY_TABLES:
+            rows.write.parquet(folder)
+            return {_WHOLE: [folder]}
+        by_month = rows.withColumn(_PART, month_label(F.col("shipment_date"))).hint("rebalance", _PART)
+        by_month.write.partitionBy(_PART).parquet(folder)
+        found = [name for name in self.fs.names(folder) if name.startswith(f"{_PART}=")]
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in found}
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """The table becomes `rows`."""
+        self._folders[table] = self._write(table, rows)
+
+    def replace_months(self, table: str, rows: DataFrame) -> None:
+        """The shipment months that occur in `rows` become `rows`; others stay."""
+        self._folders[table] = self._folders.get(table, {}) | self._write(table, rows)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table and return them as written."""
+        added = self._write(table, rows)
+        parts = copy.deepcopy(self._folders.get(table, {}))
+        for part, folders in added.items():
+            parts.setdefault(part, []).extend(folders)
+        self._folders[table] = parts
+        return self._load(table, [folder for folders in added.values() for folder in folders])
+
+    def commit(self) -> None:
+        """Make everything this object wrote the warehouse's state. Fails if another load did so meanwhile."""
+        self.fs.write_text(self._state_file(self.version + 1), json.dumps(self._folders))
+        self.version += 1
+
+
+def month_label(date: Column) -> Column:
+    """The part that a row with this shipment date belongs to."""
+    return F.coalesce(month_of(date), F.lit(NO_MONTH))
 
 
 def new_root(spark: SparkSession, label: str = "warehouse") -> str:
-    from railyard.session import scratch_path
-
     return scratch_path(spark, label)
 
 
-def seed(wh: Warehouse, snapshot: dict[str, DataFrame], load_id: str = "seed") -> None:
-    """Demo mode: each warehouse table becomes exactly its snapshot (ids and values kept)."""
-    from railyard.operators.star import month_of, star_join
+def seed(wh: Warehouse, snapshot: dict[str, DataFrame], with_datamart: bool = True) -> None:
+    """Demo mode: each table in `snapshot` replaces the warehouse's, ids and values kept.
 
-    for spec in model.DIMENSIONS:
-        wh.replace(spec.name, snapshot[spec.name].select(*spec.table_columns), load_id)
-    fact = snapshot["shipment_fact"].select(*model.FACT_COLUMNS)
-    wh.replace("shipment_fact", fact.withColumn("shipment_month", month_of(F.col("shipment_date"))), load_id)
-    dims = {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS}
-    mart = star_join(wh.read("shipment_fact"), dims)
-    wh.replace("datamart", mart.withColumn("shipment_month", month_of(F.col("shipment_date"))), load_id)
+    With all of dimensions and fact given, the datamart is built from them.
+    """
+    for name, rows in snapshot.items():
+        wh.replace(name, rows)
+    if with_datamart:
+        dims = {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS}
+        wh.replace("datamart", star_join(wh.read("shipment_fact"), dims))
+    wh.commit()
 
 
-def start_empty(wh: Warehouse, load_id: str = "live") -> None:
-    """Live mode: every warehouse table exists and is empty."""
-    for table in [s.name for s in model.DIMENSIONS] + ["shipment_fact", "datamart"]:
-        wh.replace(table, wh.spark.createDataFrame([], wh._schema(table, True)), load_id)
+def start_empty(wh: Warehouse) -> None:
+    """Live mode: every warehouse table is empty."""
+    for table in [*(spec.name for spec in model.DIMENSIONS), "shipment_fact", "datamart"]:
+        wh.replace(table, wh.spark.createDataFrame([], SCHEMAS[table]))
+    wh.commit()

@@ -24,26 +24,12 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Runtime settings the jobs rely on.
-
-    Constraint propagation is switched off: the cell-rule projections hold dozens of
-    regular-expression columns, and inferring constraints over them makes planning
-    time explode while adding no useful filter.
-    """
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    return spark
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table stored as `<data_dir>/<name>.parquet`."""
-    prepare(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 

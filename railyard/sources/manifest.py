@@ -1,9 +1,7 @@
 """The drop-folder manifest: which files a load may read, in which order, and which to skip.
 
 A manifest row describes one file (id, path, name, suffix, size, drop time, content
-digest, header language). It comes from a folder listing, so its size is bounded by
-what Spark's own file listing holds on the driver; the one global ordering here
-(load rank) is computed over that listing only, never over file contents.
+digest, header language).
 """
 
 from __future__ import annotations
@@ -12,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard import model
+from railyard.operators.numbering import number_rows
+from railyard.sources.csv_files import bind_header
 
 
 def load_order() -> list:
@@ -29,9 +29,7 @@ def loadable_files(files: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDE
 
 def discover(files: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDER) -> DataFrame:
     """Loadable files with their load rank 1..N (drop time, then path in binary order)."""
-    return loadable_files(files, drop_folder).withColumn(
-        "load_rank", F.row_number().over(Window.orderBy(*load_order())).cast("long")
-    )
+    return number_rows(loadable_files(files, drop_folder), load_order(), "load_rank")
 
 
 def skip_decisions(files: DataFrame, ledger: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDER) -> DataFrame:
@@ -58,24 +56,27 @@ def is_workbook(suffix_col: str = "suffix"):
     return F.lower(F.col(suffix_col)).isin(*model.WORKBOOK_SUFFIXES)
 
 
-def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest rows for the files in `folder` (not recursive), read as a binary listing.
+def list_folder(spark: SparkSession, folder: str, headers: dict[str, list[str]]) -> DataFrame:
+    """Manifest rows for the files directly in `folder`, whose CSV headers are given by file name.
 
-    Content digests are SHA-256 of the bytes, computed on the executors.
+    Content digests are SHA-256 of the bytes, computed on the executors. A file without
+    a given header has no known language.
     """
-    raw = (
+    languages = [(name, bind_header(header)[1]) for name, header in headers.items()]
+    known = spark.createDataFrame(languages, "file_name string, header_lang string")
+    name = F.element_at(F.split("path", "/"), -1)
+    return (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
         .load(folder)
-    )
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    plain_path = F.regexp_replace(F.col("path"), r"^file:", "")
-    return raw.select(
-        F.xxhash64(plain_path).alias("file_id"),
-        plain_path.alias("path"),
-        name.alias("file_name"),
-        F.regexp_extract(name, r"(\.[^.]*)$", 1).alias("suffix"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("dropped_at"),
-        F.sha2(F.col("content"), 256).alias("content_digest"),
+        .select(
+            F.xxhash64("path").alias("file_id"),
+            F.concat(F.lit(folder.rstrip("/") + "/"), name).alias("path"),
+            name.alias("file_name"),
+            F.regexp_extract(name, r"(\.[^.]*)$", 1).alias("suffix"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("dropped_at"),
+            F.sha2("content", 256).alias("content_digest"),
+        )
+        .join(known, "file_name", "left")
+        .withColumn("header_lang", F.coalesce("header_lang", F.lit("none")))
     )
