@@ -3,11 +3,15 @@
 A word after another one scores log(c(pair) / c(first word)) if the corpus holds the pair
 at least `MIN_PAIRS` times, and log(BACKOFF * c(word) / c(all words)) otherwise.
 
-The vocabulary is the corpus's most frequent words; all others share one place in it, so
-its counts fit in a broadcast. Pairs have no such bound. Their counts form a table that
-is partitioned by the pair's hash. Every document's pairs are sent to the same partitions,
-looked up there, and summed per document. A pair only adds the difference to its backed-off
-score, so partitions need nothing from each other.
+Every word and every pair has its own count. Those of the most frequent words are broadcast.
+Their pairs form a table that is partitioned by the pair's hash. Every document's pairs are
+sent to the same partitions, looked up there, and summed per document. A pair only adds the
+difference to its backed-off score, so partitions need nothing from each other.
+
+Rarer words are known by their hash. A pair with one of them goes to the rare word's
+partition, where that word's own count is at hand too. A pair of two rare words goes to
+both: the first word's partition adds the score of the pair if the corpus holds it, the
+second word's the backed-off score if not.
 
 Pairs are counted per batch of documents first, which leaves a very common pair one row
 a batch, and the documents' own pairs are split further by salts.
@@ -16,41 +20,58 @@ a batch, and the documents' own pairs are split further by salts.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm.texts import map_batches, raw, text_bytes, words
 from railyard.session import durable, read_table
 
-VOCABULARY = 200_000
+VOCABULARY = 200_000  # words whose counts are broadcast
 BACKOFF = 0.4
 MIN_PAIRS = 2
 
 _ALL_WORDS, _ALL_DOCUMENTS = b" ", b""  # stand for the totals among the counted words
 _LEVELS = 64  # levels of frequency between a count and its double
-_START, _OTHER = 0, 1  # places of the text's start and of all rarer words
+_START = 0  # place of the text's start
 _WORD_BITS = 20
+_RARE = np.uint64(1 << 63)  # marks the hash of a word without a place
+_NEXT = np.uint64(1 << 62)  # marks a neighbour that comes after the rare word, not before it
 _BUCKET_WORDS = 1 << 22
 _SALT_DOCUMENTS = 1 << 22
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads keys over their high bits
+_LOOKUP_DOCUMENTS = 1 << 12  # documents whose pairs are held together for the lookup
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multipliers that spread keys over their high bits
+_SPREAD_NEIGHBOUR = np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+class Places(dict[bytes, int]):
+    """The frequent words' places; any other word gives its marked hash."""
+
+    def __missing__(self, word: bytes) -> int:
+        return 1 << 63 | xxhash.xxh3_64_intdigest(word) >> 2
 
 
 class Vocabulary(NamedTuple):
-    """The known words' places, every place's count, and the corpus's size."""
+    """The frequent words' places, every place's count, and the corpus's size."""
 
-    places: dict[bytes, int]
+    places: Places
     counts: np.ndarray
+    words: int
     documents: int
 
-    def backed_off(self, alpha: float = BACKOFF) -> np.ndarray:
+    def backed_off(self) -> np.ndarray:
         """The score of each place without its predecessor."""
-        return np.log(alpha * np.maximum(self.counts, 1) / max(self.counts[1:].sum(), 1))
+        return _backed_off(np.maximum(self.counts, 1), self.words)
+
+
+def _backed_off(counts: np.ndarray, everything: int) -> np.ndarray:
+    return np.log(BACKOFF * counts / max(everything, 1))
 
 
 def read_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
@@ -83,29 +104,64 @@ def read_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
         least = row.level
     rows = sorted(repeated.filter(F.col("level") >= least).collect(), key=lambda row: (-row.n, row.word))
     documents, everything = totals.get(_ALL_DOCUMENTS, 0), totals.get(_ALL_WORDS, 0)
-    counts = [documents, everything - sum(row.n for row in rows), *(row.n for row in rows)]
-    return Vocabulary({bytes(row.word): place for place, row in enumerate(rows, 2)}, np.array(counts), documents)
+    counts = np.array([documents, *(row.n for row in rows)])
+    return Vocabulary(Places({bytes(row.word): place for place, row in enumerate(rows, 1)}), counts, everything, documents)
 
 
-def _pairs(texts: list[bytes], places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, first word, second word) of every word in the texts and the one before it."""
-    found: list[int] = []
+def _pairs(texts: list[bytes], places: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of words, and (first word, second word) of every word and the one before it."""
+    found = array("Q")
     sizes = []
     for text in texts:
         own = words(text)
         sizes.append(len(own))
-        found += map(places.get, own, repeat(_OTHER))
-    second = np.array(found, np.uint64)
+        found.extend(map(places.__getitem__, own))
+    second = np.frombuffer(found, np.uint64)
     first = np.concatenate((np.zeros(1, np.uint64), second))[:-1]
+    sizes = np.array(sizes, np.int64)
     starts = np.cumsum([0, *sizes])[:-1]
-    first[starts[np.array(sizes) > 0]] = _START
-    return np.repeat(np.arange(len(texts), dtype=np.uint64), sizes), first, second
+    first[starts[sizes > 0]] = _START
+    return sizes, first, second
+
+
+def _rare_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(position, rare word, marked neighbour) of every rare word in the pairs; pairs of two rare words appear twice."""
+    begins, ends = np.flatnonzero(first >= _RARE), np.flatnonzero(second >= _RARE)
+    return (
+        np.concatenate((begins, ends)),
+        np.concatenate((first[begins], second[ends])),
+        np.concatenate((second[begins] | _NEXT, first[ends])),
+    )
+
+
+def _rare_keys(rare: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """One number for each rare word with its neighbour, above all keys of frequent pairs."""
+    return rare * _SPREAD + neighbours * _SPREAD_NEIGHBOUR | _RARE
+
+
+def _rare_scores(
+    rare: np.ndarray, neighbours: np.ndarray, single: np.ndarray, backed_off: np.ndarray, everything: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of a partition's rare words with their neighbours, and what each adds to a document's score."""
+    keys, at, place = np.unique(_rare_keys(rare, neighbours), return_index=True, return_inverse=True)
+    seen = np.bincount(place, minlength=len(keys))
+    begins = neighbours[at] & _NEXT != 0
+    others = neighbours[at] & ~_NEXT
+    _, word = np.unique(rare[at], return_inverse=True)
+    own = np.bincount(word, np.where(begins, 0, seen))[word]  # every word comes after another one or the start
+    frequent = others < _RARE
+    places = np.where(frequent, others, 0).astype(np.int64)
+    held = seen >= MIN_PAIRS
+    as_first = np.where(held, np.log(seen / own) - np.where(frequent, backed_off[places], 0.0), 0.0)
+    as_second = np.where(
+        held, np.where(frequent, np.log(seen / np.maximum(single[places], 1)), 0.0), _backed_off(own, everything)
+    )
+    return keys, np.where(begins, as_first, as_second)
 
 
 def _by_bucket(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of `keys` by bucket, and where each bucket begins and ends in it."""
-    mask = np.uint64((1 << 2 * _WORD_BITS) - 1)
-    buckets = ((keys & mask) * _SPREAD >> np.uint64(64 - bits)).astype(np.uint16)
+    buckets = (keys * _SPREAD >> np.uint64(64 - bits)).astype(np.uint16)
     order = np.argsort(buckets, kind="stable")
     return order, np.searchsorted(buckets[order], np.arange((1 << bits) + 1))
 
@@ -114,6 +170,10 @@ def _slices(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.array([values[begin:end].tobytes() for begin, end in zip(edges, edges[1:])], pa.binary())
 
 
+def _joined(column: pa.ChunkedArray, kind: str = "<u8") -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def score_documents(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", vocabulary_size: int = VOCABULARY
 ) -> DataFrame:
@@ -121,38 +181,53 @@ def score_documents(
 
     Low scores mark text unlike the rest of the corpus. A document without words has no
     score. Rows with the same id, or with none, are scored together as one document.
+    `vocabulary_size` limits the counts that are broadcast and does not change the scores.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_col).alias("doc_id"), raw(text_col).alias("_text"))
-    vocabulary = read_vocabulary(texts, min(vocabulary_size, (1 << _WORD_BITS) - 2))
-    bits = min(16, max(4, math.ceil(math.log2(max(1, vocabulary.counts.sum() / _BUCKET_WORDS)))))
+    vocabulary = read_vocabulary(texts, min(vocabulary_size, (1 << _WORD_BITS) - 1))
+    bits = min(16, max(4, math.ceil(math.log2(max(1, vocabulary.words / _BUCKET_WORDS)))))
     salts = 1 + vocabulary.documents // _SALT_DOCUMENTS
     places = context.broadcast(vocabulary.places)
-    counts = context.broadcast((vocabulary.counts, vocabulary.backed_off()))
+    counts = context.broadcast((vocabulary.counts, vocabulary.backed_off(), vocabulary.words))
     shift = np.uint64(_WORD_BITS)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, first, second = _pairs(text_bytes(batch, "_text"), places.value)
-        keys, seen = np.unique(first << shift | second, return_counts=True)
+        _, rare, neighbours = _rare_pairs(first, second)
+        keys = (first << shift | second)[(first | second) < _RARE]
+        del first, second
+        keys, seen = np.unique(keys, return_counts=True)
         order, edges = _by_bucket(keys, bits)
         columns = [pa.array(range(1 << bits), pa.int32()), _slices(keys[order], edges), _slices(seen[order].astype("<u4"), edges)]
-        return pa.RecordBatch.from_arrays(columns, names=["bucket", "pairs", "seen"])
+        order, edges = _by_bucket(rare, bits)
+        columns += [_slices(rare[order], edges), _slices(neighbours[order], edges)]
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "pairs", "seen", "rare", "neighbours"])
 
     def explode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        owners, first, second = _pairs(text_bytes(batch, "_text"), places.value)
-        keys, times = np.unique(owners << shift + shift | first << shift | second, return_counts=True)
-        order, edges = _by_bucket(keys, bits)
+        sizes, first, second = _pairs(text_bytes(batch, "_text"), places.value)
+        owners = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), sizes)
+        frequent = (first | second) < _RARE
+        keys, times = np.unique(
+            owners[frequent] << shift + shift | first[frequent] << shift | second[frequent], return_counts=True
+        )
+        at, rare, neighbours = _rare_pairs(first, second)
+        documents = np.concatenate((keys >> shift + shift, owners[at])).astype(np.int64)
+        keys &= np.uint64((1 << 2 * _WORD_BITS) - 1)
+        by_document = np.argsort(documents, kind="stable")
+        order, edges = _by_bucket(np.concatenate((keys, rare))[by_document], bits)
+        order = by_document[order]
+        documents = documents[order]
+        keys = np.concatenate((keys, _rare_keys(rare, neighbours)))[order]
+        times = np.concatenate((times, np.ones(len(rare), np.int64)))[order].astype("<u4")
         ids = batch.column(0)
-        base = np.bincount(owners.astype(np.int64), counts.value[1][second.astype(np.int64)], batch.num_rows)
-        sizes = np.bincount(owners.astype(np.int64), minlength=batch.num_rows)
-        documents = (keys[order] >> shift + shift).astype(np.int64)
+        known = second < _RARE
+        base = np.bincount(owners[known].astype(np.int64), counts.value[1][second[known].astype(np.int64)], batch.num_rows)
         rows = []
         for bucket, (begin, end) in enumerate(zip(edges, edges[1:])):
             own, held = np.unique(documents[begin:end], return_counts=True)
-            part = order[begin:end]
-            pairs = (keys[part] & np.uint64((1 << 2 * _WORD_BITS) - 1)).tobytes()
-            rows.append((bucket, ids.take(pa.array(own)), held, pairs, times[part].astype("<u4").tobytes(), None, None))
-        # One more row holds every document's size and backed-off score.
+            rows.append((bucket, ids.take(pa.array(own)), held, keys[begin:end].tobytes(), times[begin:end].tobytes(), None, None))
+        # One more row holds every document's size and its frequent words' backed-off scores.
         rows.append((0, ids, np.zeros(batch.num_rows, np.int64), b"", b"", base, sizes))
         return pa.RecordBatch.from_pylist(
             [
@@ -174,15 +249,15 @@ def score_documents(
         )
 
     def look_up(table: pa.Table, exploded: pa.Table) -> pa.Table:
-        single, backed_off = counts.value
-        keys = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64)
-        seen = np.frombuffer(b"".join(table["seen"].to_pylist()), "<u4")
-        keys, place = np.unique(keys, return_inverse=True)
-        seen = np.bincount(place, seen, len(keys))
+        single, backed_off, everything = counts.value
+        keys, place = np.unique(_joined(table["pairs"]), return_inverse=True)
+        seen = np.bincount(place, _joined(table["seen"], "<u4"), len(keys))
         keys, seen = keys[seen >= MIN_PAIRS], seen[seen >= MIN_PAIRS]
         first, second = (keys >> shift).astype(np.int64), (keys & np.uint64((1 << _WORD_BITS) - 1)).astype(np.int64)
-        gains = np.append(np.log(seen / single[first]) - backed_off[second], 0.0)
-        keys = np.append(keys, np.uint64(0xFFFFFFFFFFFFFFFF))
+        gains = np.log(seen / single[first]) - backed_off[second]
+        rare, added = _rare_scores(_joined(table["rare"]), _joined(table["neighbours"]), single, backed_off, everything)
+        keys = np.concatenate((keys, rare, np.array([0xFFFFFFFFFFFFFFFF], np.uint64)))
+        gains = np.concatenate((gains, added, np.zeros(1)))
         ids, scores, sizes = [], [], []
         for row in exploded.select(["docs", "held", "pairs", "times", "base", "words"]).to_batches(max_chunksize=64):
             for docs_, held, pairs, times, base, length in zip(row.column(0), *(c.to_pylist() for c in row.columns[1:])):
@@ -206,13 +281,13 @@ def score_documents(
             }
         )
 
-    table = map_batches(texts, count, "bucket int, pairs binary, seen binary").withColumn(
+    table = map_batches(texts, count, "bucket int, pairs binary, seen binary, rare binary, neighbours binary").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
     schema = texts.select(F.lit(0).alias("bucket"), F.array("doc_id").alias("docs"))
     for name in ("held", "pairs", "times", "base", "words"):
         schema = schema.withColumn(name, F.lit(None).cast("binary"))
-    exploded = map_batches(texts, explode, schema.schema).withColumn(
+    exploded = map_batches(texts, explode, schema.schema, _LOOKUP_DOCUMENTS).withColumn(
         "salt", F.pmod(F.xxhash64("docs"), F.lit(salts)).cast("int")
     )
     parts = texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("words")).schema
