@@ -56,6 +56,14 @@ def test_scores_equal_their_definition(spark, size):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_words_seen_nowhere_else_score_lowest(spark):
+    common = [(i, "the cat sat on the mat") for i in range(50)]
+    unique = [(100 + i, " ".join(f"only{i}x{j}" for j in range(6))) for i in range(50)]
+    found = score_documents(spark.createDataFrame(common + unique, "doc_id long, text string")).collect()
+    scores = {row.doc_id: row.log_score for row in found}
+    assert max(scores[i] for i, _ in unique) < min(scores[i] for i, _ in common)
+
+
 def test_table_equals_its_definition(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = {row.doc_id: row.log_score for row in score_documents(docs, vocabulary_size=2_000).collect()}
