@@ -132,7 +132,7 @@ def top_products(
     copies = Window.partitionBy("vector").orderBy("id")
     searched = (
         rows.select("id", "vector", "length")
-        .withColumn("copy", F.rank().over(copies))
+        .withColumn("copy", F.dense_rank().over(copies))
         .filter(F.col("copy") <= k + 1)
         .select("id", "vector", "length")
         .distinct()

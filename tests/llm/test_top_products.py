@@ -27,6 +27,13 @@ def test_equals_brute_force(spark, block_queries):
     assert sorted(map(tuple, found.collect())) == sorted(expected(rows, 6, 20))
 
 
+def test_repeated_rows_among_equal_vectors_count_once(spark):
+    rows = [(i, [9, 9]) for i in range(40)] * 2 + [(i, [1, 1]) for i in range(40, 80)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(5)
+    found = top_products(table, F.col("vec_id") % 20 == 0, k=20)
+    assert sorted(map(tuple, found.collect())) == sorted(expected(rows, 20, 20))
+
+
 def test_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1]), (1, [2])], "vec_id long, vector array<long>")
     assert [tuple(row) for row in top_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2)]
