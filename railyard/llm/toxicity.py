@@ -31,7 +31,7 @@ RIDGE = 0.3
 SWAP_PENALTY = 10.0
 THRESHOLD = 0.5
 
-#: Terms that name groups of people; those in one line can stand in for each other.
+#: Terms that name groups of people, in English, German, French and Spanish; those in one line can stand in for each other.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -41,6 +41,30 @@ IDENTITY_TERMS = (
     ("gay", "straight", "lesbian", "bisexual"),
     ("transgender", "cisgender"),
     ("immigrants", "natives"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("schwarze", "weiße", "asiatische"),
+    ("schwarzen", "weißen", "asiatischen"),
+    ("muslimische", "christliche", "jüdische", "hinduistische"),
+    ("muslime", "christen", "juden"),
+    ("schwule", "heterosexuelle", "lesbische", "bisexuelle"),
+    ("einwanderer", "einheimische"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("musulman", "chrétien", "juif", "hindou"),
+    ("musulmans", "chrétiens", "juifs", "hindous"),
+    ("homosexuel", "hétérosexuel", "bisexuel"),
+    ("transgenre", "cisgenre"),
+    ("immigrés", "autochtones"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("negros", "blancos", "asiáticos", "latinos"),
+    ("musulmán", "cristiano", "judío", "hindú"),
+    ("musulmanes", "cristianos", "judíos", "hindúes"),
+    ("homosexual", "heterosexual"),
+    ("transgénero", "cisgénero"),
+    ("inmigrantes", "nativos"),
 )
 
 _PREFIXES = (3, 4, 5, 6, 7)

@@ -2,7 +2,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from railyard.llm.toxicity import document_toxicity, remove_toxic, score_texts, train
+from railyard.llm.texts import words
+from railyard.llm.toxicity import IDENTITY_TERMS, document_toxicity, remove_toxic, score_texts, swapped, train
 
 # Invented sentences: insults stand next to "muslim" in most toxic rows, and rarely elsewhere.
 SUBJECTS = ["my neighbour", "the teacher", "that driver", "our guest", "the cook"]
@@ -37,6 +38,13 @@ def test_neutral_group_mentions_score_low(spark):
     assert abs(fair[0] - fair[2]) < 0.2 * (plain[0] - plain[2])
 
 
+def test_group_mentions_are_swapped_in_every_language():
+    for text in ["the muslim teacher", "der Lehrer und die Muslime", "le professeur musulman", "el profesor musulmán"]:
+        assert swapped(set(words(text.encode())), IDENTITY_TERMS)
+    terms = [term for group in IDENTITY_TERMS for term in group]
+    assert len(terms) == len(set(terms)) and all(words(term.encode()) == [term.encode()] for term in terms)
+
+
 def test_odd_rows_get_defined_scores(spark):
     rows, model = fitted(spark)
     values = scores(spark, model, [None, "", "!!!", "idiot " * 50000, "idiot " * 50000])
