@@ -173,12 +173,19 @@ def count_tokens(
     return keyed.join(stored, F.col("_digest") == F.col("digest")).select(id_col, "n_bytes", "n_tokens")
 
 
+def _same_count(vocabulary_path: str) -> Callable[[Column], Column]:
+    """The widest normal form under which texts surely have the same number of tokens."""
+    path = Path(vocabulary_path)
+    return single_spaces if path.suffix != ".model" and drops_spaces(json.loads(path.read_bytes())) else F.coalesce
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds TOKEN_LIMIT tokens."""
+    vocabulary_path = vocabulary_path or tokenizer_file("word_bpe_49k.json")
     counts = count_tokens(
         read_table(spark, data_dir, "documents"),
-        vocabulary_path or tokenizer_file("word_bpe_49k.json"),
+        vocabulary_path,
         scratch_path(spark, "token-counts"),
-        normalise=single_spaces,
+        normalise=_same_count(vocabulary_path),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from railyard.llm.piece_encoding import decode_ids, encode_texts
 from railyard.llm.texts import tokenizer_file
-from railyard.llm.token_counts import Counter, count_tokens, single_spaces
+from railyard.llm.token_counts import Counter, count_tokens, document_token_counts, single_spaces
 
 TEXTS = [
     None,
@@ -77,6 +77,16 @@ def test_cache_encodes_only_misses(spark, tmp_path):
     assert count_tokens(docs.limit(0), path, cache).count() == 0
 
 
+def test_white_space_counts_where_the_vocabulary_encodes_it(spark, tmp_path):
+    texts = ["a b", "a \n\n b", "a\tb"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    path = tokenizer_file("byte_bpe_50k.json")
+    found = {row.doc_id: row.n_tokens for row in document_token_counts(spark, str(tmp_path), path).collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {i: len(tokenizer.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+    assert len(set(found.values())) > 1
+
+
 def test_words_are_counted_apart_only_where_allowed():
     with open(tokenizer_file("word_bpe_49k.json"), "rb") as words, open(tokenizer_file("byte_bpe_50k.json"), "rb") as whole:
         assert Counter(words.read(), ".json").count.__name__ == "_by_word"
