@@ -200,14 +200,24 @@ def near_duplicates(
     return marked.join(answers, F.col("fingerprint") == F.col("print")).select(id_col, "fingerprint", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, without those that are near copies of a smaller id.
+def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One row of `docs`, with all its columns, for each group of near copies: the one with the smallest id.
 
-    `options` are those of `near_duplicates`. Rows without an id stay.
+    Rows without an id come last. Among rows with the same id, or with none, the text's
+    digest decides, and of rows that share that too, any one stays. `options` are those of
+    `near_duplicates`.
     """
-    copies = near_duplicates(docs, id_col=id_col, **options).filter(F.col(id_col) != F.col("component_id"))
-    removed = copies.select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(removed, F.col(id_col) == F.col("_copy"), "left_anti")
+    digest = F.unhex(F.sha2(raw(text_col), 256))
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    found = near_duplicates(keyed.select("_key", text_col), id_col="_key", text_col=text_col, **options)
+    counted = durable(found.groupBy(F.col("_key").alias("_copy"), "component_id").count())
+    is_first = F.col("_copy") == F.col("component_id")
+    several = counted.filter(~is_first | (F.col("count") > 1)).select("_copy")
+    repeated = counted.filter(is_first & (F.col("count") > 1)).select("_copy")
+    same = F.col("_key") == F.col("_copy")
+    single = keyed.join(several, same, "left_anti")
+    return single.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["_key"])).drop("_key")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,5 +63,12 @@ def test_near_copies_share_the_smallest_id(spark):
     )
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "2", "4", "5", "None"]
+    assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "2", "4", "5"]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_copies_with_equal_or_missing_ids(spark):
+    base = " ".join(f"word{i}" for i in range(3000))
+    texts = [(4, base), (4, base), (4, base + " end"), (None, base), (None, "no id"), (None, "no id"), (6, "alone")]
+    kept = keep_one_of_each(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((str(row.doc_id), row.text[:5]) for row in kept) == [("4", "word0"), ("6", "alone"), ("None", "no id")]
