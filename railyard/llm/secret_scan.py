@@ -173,13 +173,14 @@ def _listed(spans: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["rule"]], s["start"], s["end"])), ",")
 
 
+def _number_of(spans: Column, rule: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["rule"] == rule)).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts of the base kinds, a digest of their places, and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda span, number=number: span["rule"] == number)).cast("long").alias(f"n_{rule.kind}")
-        for number, rule in enumerate(BASE_RULES)
-    ]
+    counts = [_number_of(F.col("spans"), number).alias(f"n_{rule.kind}") for number, rule in enumerate(BASE_RULES)]
     base = F.filter("spans", lambda span: span["rule"] < len(BASE_RULES))
     return found.select(
         "doc_id", *counts, F.sha2(_listed(base, RULES), 256).alias("base_sha256"), _listed(F.col("spans"), RULES).alias("spans")
