@@ -185,6 +185,11 @@ class DimensionSpec:
     def table_columns(self) -> list[str]:
         return [self.id_col] + self.columns + LINEAGE_COLUMNS
 
+    @property
+    def history_name(self) -> str:
+        """The table of this dimension's attribute versions."""
+        return self.name.replace("_dim", "_history")
+
 
 WAGON = DimensionSpec(
     name="wagon_dim",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard import model
-from railyard.operators import graph, learn, quality, reports, star
+from railyard.operators import graph, history, learn, quality, reports, star, trips
 from railyard.plans import jobs
 from railyard.plans.staging import cell_violations, clean_lines, stage
 from railyard.plans.store import Warehouse, new_root
@@ -81,6 +81,23 @@ def wagon_turnaround(spark, data_dir):
     return reports.wagon_turnaround(fact(spark, data_dir))
 
 
+def wagons_en_route(spark, data_dir):
+    return trips.wagons_en_route(fact(spark, data_dir))
+
+
+def overlapping_wagon_trips(spark, data_dir):
+    return trips.overlapping_wagon_trips(fact(spark, data_dir))
+
+
+def empty_wagon_runs(spark, data_dir):
+    columns = ["wagon_number", "shipment_date", "departure_station_rus_code", "destination_station_rus_code"]
+    return trips.empty_wagon_runs(datamart(spark, data_dir, *columns))
+
+
+def volume_completeness(spark, data_dir):
+    return history.volume_completeness(landing(spark, data_dir), fact(spark, data_dir))
+
+
 def month_over_month_growth(spark, data_dir):
     return reports.month_over_month_growth(datamart(spark, data_dir, "shipment_date", "departure_country", "volume"))
 

@@ -224,7 +224,62 @@ FROM freight_files
 WHERE path = '/data/incoming/' || file_name AND suffix IN ('.xlsb', '.xlsx', '.xls', '.csv')
 """
 
+WAGONS_EN_ROUTE_SQL = DATAMART_CTE + """
+SELECT d.day, count(DISTINCT CASE WHEN arrival_date > d.day THEN wagon_number END) AS wagons,
+       CAST(coalesce(sum(CASE WHEN arrival_date > d.day THEN volume END), 0) AS DECIMAL(20,2)) AS volume,
+       count(*) FILTER (arrival_date IS NULL) AS open_shipments
+FROM (SELECT CAST(unnest(generate_series(min(shipment_date), max(shipment_date), INTERVAL 1 DAY)) AS DATE) AS day FROM datamart) d
+JOIN datamart ON shipment_date <= d.day
+GROUP BY d.day
+"""
+
+OVERLAPPING_WAGON_TRIPS_SQL = """
+SELECT f.shipment_id, f.wagon_number, f.shipment_date, f.arrival_date,
+       min(n.shipment_date) AS next_loading, count(DISTINCT n.shipment_date) AS loadings
+FROM (SELECT *, row_number() OVER () AS line FROM shipment_fact) f
+JOIN shipment_fact n ON n.wagon_number = f.wagon_number
+ AND n.shipment_date > f.shipment_date AND n.shipment_date < f.arrival_date
+GROUP BY f.line, f.shipment_id, f.wagon_number, f.shipment_date, f.arrival_date
+"""
+
+EMPTY_WAGON_RUNS_SQL = DATAMART_CTE + """,
+trips AS (
+  SELECT DISTINCT wagon_number, shipment_date, departure_station_rus_code AS start, destination_station_rus_code AS goal
+  FROM datamart WHERE wagon_number IS NOT NULL AND shipment_date IS NOT NULL)
+SELECT from_station, to_station, count(*) AS runs, count(DISTINCT wagon_number) AS wagons
+FROM (SELECT wagon_number, start AS to_station, lag(goal) OVER (
+        PARTITION BY wagon_number ORDER BY shipment_date, start NULLS LAST, goal NULLS LAST) AS from_station FROM trips)
+WHERE from_station <> to_station GROUP BY 1, 2
+"""
+
+
+def _surviving_ids(table: str, id_col: str, key: str) -> str:
+    """Each dimension id next to the id of the row that stays for its key."""
+    return f"""
+SELECT {id_col} AS old, first_value({id_col}) OVER (
+    PARTITION BY {key} ORDER BY load_dttm DESC NULLS LAST, {id_col}) AS kept FROM {table}"""
+
+
+REPAIRED_FACT_SQL = f"""
+WITH w AS ({_surviving_ids("wagon_dim", "wagon_id", "wagon_type, wagon_owner, renter, operator")}),
+s AS ({_surviving_ids("sender_dim", "sender_id", "departure_country, sender, sender_okpo, payer, departure_station_rus, departure_station_sng")}),
+c AS ({_surviving_ids("consignee_dim", "consignee_id", "destination_country, receiver, receiver_okpo, destination_station_rus, destination_station_sng")}),
+g AS ({_surviving_ids("cargo_dim", "cargo_id", "cargo_code, CASE WHEN cargo_code IS NULL THEN cargo_id END")})
+SELECT shipment_id, shipment_date, wagon_number, container_number, document_number, shipment_category, cargo_class,
+       estimated_arrival_date, arrival_date, release_date, transport_type, coalesce(g.kept, cargo_id) AS cargo_id,
+       coalesce(s.kept, sender_id) AS sender_id, coalesce(w.kept, wagon_id) AS wagon_id,
+       coalesce(c.kept, consignee_id) AS consignee_id, wagon_km, volume, tariff, load_dttm, source_file_name
+FROM shipment_fact LEFT JOIN g ON g.old = cargo_id LEFT JOIN s ON s.old = sender_id
+LEFT JOIN w ON w.old = wagon_id LEFT JOIN c ON c.old = consignee_id
+QUALIFY row_number() OVER (PARTITION BY shipment_date, wagon_number, container_number, document_number, volume, tariff
+                           ORDER BY load_dttm DESC NULLS LAST, shipment_id) = 1
+"""
+
 EXPECTED = {
+    "wagons_en_route": WAGONS_EN_ROUTE_SQL,
+    "overlapping_wagon_trips": OVERLAPPING_WAGON_TRIPS_SQL,
+    "empty_wagon_runs": EMPTY_WAGON_RUNS_SQL,
+    "repair_warehouse_copies": REPAIRED_FACT_SQL,
     "star_join_rebuild": STAR_JOIN_REBUILD_SQL,
     "traffic_over_time": MONTHLY_TRAFFIC_SQL,
     "cargo_breakdown": CARGO_BREAKDOWN_SQL,

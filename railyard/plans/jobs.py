@@ -57,7 +57,9 @@ def loaded_warehouse(
     """Seed a new warehouse with the tables that the load reads, and run it through `through`."""
     tables = {"landing": [], "work_dedup": [], "dimensions": [spec.name for spec in dimensions]}.get(through, SNAPSHOT_TABLES)
     wh = seeded_warehouse(spark, data_dir, tables, with_datamart=through == "datamart")
-    result = run_load(
-        spark, wh, files(spark, data_dir), lines(spark, data_dir), through=through, dimensions=dimensions
-    )
-    return wh, result
+    return wh, load_into(spark, wh, data_dir, through=through, dimensions=dimensions)
+
+
+def load_into(spark: SparkSession, wh: Warehouse, data_dir: str, **options) -> LoadResult:
+    """Load the dropped files into `wh`; `options` are those of `run_load`."""
+    return run_load(spark, wh, files(spark, data_dir), lines(spark, data_dir), **options)

@@ -50,6 +50,13 @@ def _dim_schema(spec: model.DimensionSpec) -> T.StructType:
     return T.StructType(fields)
 
 
+def _history_schema(spec: model.DimensionSpec) -> T.StructType:
+    fields = [*((c, model.cell_type(c)) for c in spec.key), ("version", T.LongType())]
+    fields += [(c, model.cell_type(c)) for c in spec.attributes]
+    fields += [("valid_from", T.TimestampNTZType()), ("valid_to", T.TimestampNTZType())]
+    return T.StructType([T.StructField(*field) for field in fields])
+
+
 def _mart_schema() -> T.StructType:
     fields = [T.StructField("id", T.LongType())]
     for c in model.DATAMART_COLUMNS[1:]:
@@ -88,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 for _spec in model.DIMENSIONS:
     SCHEMAS[_spec.name] = _dim_schema(_spec)
+    SCHEMAS[_spec.history_name] = _history_schema(_spec)
 
 
 class FileSystem:
@@ -126,14 +134,17 @@ class FileSystem:
 
 
 class Warehouse:
-    """Warehouse tables under `root`: reads see this object's writes, others see them after `commit`."""
+    """Warehouse tables under `root`: reads see this object's writes, others see them after `commit`.
+
+    An earlier `version` can be read as long as its folders exist; nothing can be committed on top of it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         numbers = [int(name[:-5]) for name in self.fs.names(f"{self.root}/_states") if name.endswith(".json")]
-        self.version = max(numbers, default=0)
+        self.version = max(numbers, default=0) if version is None else version
         self._folders: dict[str, dict[str, list[str]]] = (
             json.loads(self.fs.read_text(self._state_file(self.version))) if self.version else {}
         )
@@ -167,9 +178,10 @@ class Warehouse:
         """The table becomes `rows`."""
         self._folders[table] = self._write(table, rows)
 
-    def replace_months(self, table: str, rows: DataFrame) -> None:
-        """The shipment months that occur in `rows` become `rows`; others stay."""
-        self._folders[table] = self._folders.get(table, {}) | self._write(table, rows)
+    def replace_months(self, table: str, rows: DataFrame, months: list[str] = ()) -> None:
+        """The shipment months that occur in `rows` or `months` become `rows`; others stay."""
+        others = {part: folders for part, folders in self._folders.get(table, {}).items() if part not in months}
+        self._folders[table] = others | self._write(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table and return them as written."""
