@@ -1,6 +1,7 @@
 """Cell rules for raw shipment text: NULL tokens, typing and the checks that reject a file.
 
-All rules are built-in column expressions, so they run inside whole-stage codegen.
+All rules are SQL expressions over a column's name, so they run inside whole-stage codegen
+and cost little to build for forty columns.
 A cell is *bad* when it holds a value that cannot be stored in its column: an integer
 with a non-zero fraction or out of range, a class outside a short, a volume that is
 not a '.' number or does not fit NUMERIC(10,2), or text over its length limit.
@@ -9,72 +10,68 @@ Unreadable dates are never bad: they become NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from railyard import model
-from railyard.functions.dates import parse_mixed_date
+from railyard.functions.dates import NUMBER, parse_mixed_date
 
 _INTEGER = r"^[+-]?[0-9]+([.]0+)?\z"
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 SHORT_MIN, SHORT_MAX = -32768, 32767
 
 
-def clean_cell(c: Column, is_workbook: Column | bool) -> Column:
+def _list(values: list[str]) -> str:
+    return "(" + ", ".join(f"'{value}'" for value in values) + ")"
+
+
+IS_WORKBOOK = f"lower(suffix) IN {_list(model.WORKBOOK_SUFFIXES)}"
+
+
+def clean_cell(cell: str, is_workbook: str = IS_WORKBOOK) -> str:
     """Raw cell with NULL tokens turned into NULL; nothing is trimmed and case is kept."""
-    is_null = c.isin(*model.NULL_TOKENS) | (F.lit(is_workbook) & (c == F.lit(" ")))
-    return F.when(is_null, F.lit(None).cast("string")).otherwise(c)
+    return f"CASE WHEN {cell} IN {_list(model.NULL_TOKENS)} OR ({cell} = ' ' AND {is_workbook}) THEN NULL ELSE {cell} END"
 
 
-def _integer_value(c: Column) -> Column:
-    whole = F.regexp_replace(c, r"[.]0+\z", "")
-    return F.when(c.rlike(_INTEGER), whole.try_cast("long"))
+def _whole(cell: str) -> str:
+    """The long in text that is a whole number, NULL where it does not fit."""
+    return f"try_cast(substring_index({cell}, '.', 1) AS long)"
 
 
-def to_long(c: Column) -> Column:
-    return _integer_value(c)
+def to_long(cell: str) -> str:
+    return f"CASE WHEN {cell} RLIKE r'{_INTEGER}' THEN {_whole(cell)} END"
 
 
-def to_short(c: Column) -> Column:
-    v = _integer_value(c)
-    return F.when((v >= SHORT_MIN) & (v <= SHORT_MAX), v.cast("short"))
+def to_short(cell: str) -> str:
+    return f"CASE WHEN {cell} RLIKE r'{_INTEGER}' AND {_whole(cell)} BETWEEN {SHORT_MIN} AND {SHORT_MAX} THEN CAST({_whole(cell)} AS short) END"
 
 
-def to_volume(c: Column) -> Column:
+def to_volume(cell: str) -> str:
     """'.'-decimal text rounded half up to two places; NULL unless it fits NUMERIC(10,2)."""
-    return F.when(c.rlike(_DECIMAL), c.try_cast(model.VOLUME_TYPE))
+    return f"CASE WHEN {cell} RLIKE r'{NUMBER}' THEN try_cast({cell} AS {model.VOLUME_TYPE.simpleString()}) END"
 
 
-def violation_rule(name: str, c: Column) -> Column | None:
+def violation_rule(name: str, cell: str) -> str:
     """Rule a cleaned cell breaks ('integer', 'short', 'decimal', 'length'), or NULL if it is fine."""
-    if name in model.DATE_COLUMNS:
-        return None
-    if name in model.INTEGER_COLUMNS:
-        whole = c.rlike(_INTEGER)
-        rule = F.when(c.isNotNull() & ~whole, F.lit("integer"))
-        value = F.regexp_replace(c, r"[.]0+\z", "").try_cast("long")
-        rule = rule.when(c.isNotNull() & value.isNull(), F.lit("integer"))
-        if name in model.SHORT_COLUMNS:
-            rule = rule.when(c.isNotNull() & ((value < SHORT_MIN) | (value > SHORT_MAX)), F.lit("short"))
-        return rule
+    if name in model.SHORT_COLUMNS:
+        fits = f"coalesce({_whole(cell)} BETWEEN {SHORT_MIN} AND {SHORT_MAX}, false)"
+        return f"CASE WHEN {cell} NOT RLIKE r'{_INTEGER}' THEN 'integer' WHEN {cell} IS NOT NULL AND NOT {fits} THEN 'short' END"
+    if name in model.LONG_COLUMNS:
+        return f"CASE WHEN {cell} IS NOT NULL AND {to_long(cell)} IS NULL THEN 'integer' END"
     if name in model.DECIMAL_COLUMNS:
-        return F.when(c.isNotNull() & to_volume(c).isNull(), F.lit("decimal"))
+        return f"CASE WHEN {cell} IS NOT NULL AND {to_volume(cell)} IS NULL THEN 'decimal' END"
     if name in model.LENGTH_LIMITS:
-        return F.when(F.length(c) > model.LENGTH_LIMITS[name], F.lit("length"))
-    return None
+        return f"CASE WHEN length({cell}) > {model.LENGTH_LIMITS[name]} THEN 'length' END"
+    return "string(NULL)"
 
 
-def typed_cell(name: str, c: Column) -> Column:
+def typed_cell(name: str, cell: str) -> str:
     """Cleaned text cell converted to its landing type."""
     if name in model.DATE_COLUMNS:
-        return parse_mixed_date(c)
+        return parse_mixed_date(cell)
     if name in model.LONG_COLUMNS:
-        return to_long(c)
+        return to_long(cell)
     if name in model.SHORT_COLUMNS:
-        return to_short(c)
+        return to_short(cell)
     if name in model.DECIMAL_COLUMNS:
-        return to_volume(c)
-    return c
+        return to_volume(cell)
+    return cell
 
 
 CHECKED_COLUMNS = [

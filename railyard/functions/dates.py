@@ -1,4 +1,4 @@
-"""Mixed-format date cells as Spark column expressions (no Python on executors).
+"""Mixed-format date cells as Spark SQL expressions.
 
 A cell is either a spreadsheet serial day number or text. Serials count days from
 1899-12-30, so 45292 is 2024-01-01 and 60 is 1900-02-28 (no leap-day quirk). Text is read
@@ -9,68 +9,32 @@ else, including impossible calendar dates, becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Serial day numbers outside this range fall outside the dates a spreadsheet tool can hold.
 SERIAL_MIN = -81182
 SERIAL_MAX = 132320
 
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
-_TIME = r"( ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?)?"
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
 _DAY_FIRST = r"^([0-9]{1,2})([./-])([0-9]{1,2})\2([0-9]{4})" + _TIME + r"\z"
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"\z"
-
-
-def _valid_time(c: Column, pattern: str, hour_group: int) -> Column:
-    hour = F.regexp_extract(c, pattern, hour_group)
-    minute = F.regexp_extract(c, pattern, hour_group + 1)
-    second = F.regexp_extract(c, pattern, hour_group + 3)
-    return (
-        (hour == "")
-        | (
-            (hour.cast("int") <= 23)
-            & (minute.cast("int") <= 59)
-            & ((second == "") | (second.cast("int") <= 59))
-        )
-    )
+_ISO = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})" + _TIME + r"\z"
 
 
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return text.try_cast("date")
+def serial_to_date(cell: str) -> str:
+    """Spreadsheet serial (text holding a plain number) to a date, NULL outside the usable range."""
+    number = f"try_cast({cell} AS double)"
+    day = f"date_add(DATE'1899-12-30', int(floor({number})))"
+    return f"CASE WHEN {number} BETWEEN {SERIAL_MIN} AND {SERIAL_MAX} THEN {day} END"
 
 
-def serial_to_date(c: Column) -> Column:
-    """Spreadsheet serial (text holding a plain number) to a date, NULL outside the usable range."""
-    n = c.try_cast("double")
-    return F.when(
-        (n >= SERIAL_MIN) & (n <= SERIAL_MAX),
-        F.date_add(F.lit("1899-12-30").cast("date"), F.floor(n).cast("int")),
-    )
+def _rearranged(cell: str, pattern: str, parts: str) -> str:
+    return f"try_cast(regexp_replace({cell}, r'{pattern}', '{parts}') AS date)"
 
 
-def parse_mixed_date(c: Column) -> Column:
-    """Parse one raw date cell of any supported form into a date, or NULL."""
-    is_number = c.rlike(_NUMBER)
-    day_first = F.when(
-        c.rlike(_DAY_FIRST) & _valid_time(c, _DAY_FIRST, 6),
-        _ymd(
-            F.regexp_extract(c, _DAY_FIRST, 4),
-            F.regexp_extract(c, _DAY_FIRST, 3),
-            F.regexp_extract(c, _DAY_FIRST, 1),
-        ),
-    )
-    iso = F.when(
-        c.rlike(_ISO) & _valid_time(c, _ISO, 5),
-        _ymd(F.regexp_extract(c, _ISO, 1), F.regexp_extract(c, _ISO, 2), F.regexp_extract(c, _ISO, 3)),
-    )
-    month_first = F.when(
-        c.rlike(_DAY_FIRST) & (F.regexp_extract(c, _DAY_FIRST, 2) == "/") & _valid_time(c, _DAY_FIRST, 6),
-        _ymd(
-            F.regexp_extract(c, _DAY_FIRST, 4),
-            F.regexp_extract(c, _DAY_FIRST, 1),
-            F.regexp_extract(c, _DAY_FIRST, 3),
-        ),
-    )
-    return F.when(is_number, serial_to_date(c)).otherwise(F.coalesce(day_first, iso, month_first))
+def parse_mixed_date(cell: str) -> str:
+    """SQL that parses one raw date cell of any supported form into a date, or NULL."""
+    day_first = _rearranged(cell, _DAY_FIRST, "$4-$3-$1")
+    month_first = f"CASE WHEN contains({cell}, '/') THEN {_rearranged(cell, _DAY_FIRST, '$4-$1-$3')} END"
+    return f"""CASE
+        WHEN {cell} RLIKE r'{NUMBER}' THEN {serial_to_date(cell)}
+        WHEN {cell} RLIKE r'{_DAY_FIRST}' THEN coalesce({day_first}, {month_first})
+        WHEN {cell} RLIKE r'{_ISO}' THEN {_rearranged(cell, _ISO, '$1')} END"""

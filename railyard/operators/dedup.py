@@ -21,11 +21,9 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column], keep: lis
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in key]
     order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*order_fields, *[F.col(c) for c in keep])).alias("_best")
+    best = F.max(F.struct(*order_fields, *keep)).alias("_best")
     out = df.groupBy(*key).agg(best)
-    return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in keep]).select(
-        *[c for c in df.columns if c in key or c in keep]
-    )
+    return out.selectExpr(*[c if c in key else f"_best.{c} AS {c}" for c in df.columns if c in key or c in keep])
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:

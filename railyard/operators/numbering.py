@@ -40,6 +40,9 @@ def running_total(df: DataFrame, order: list[Column], amount: str, total_col: st
 def number_rows(df: DataFrame, order: list[Column], id_col: str, start: Column | int = 1) -> DataFrame:
     """Add `id_col` = start, start+1, ... following `order`, which must be a total order on `df`."""
     tagged = durable(df.orderBy(*order).withColumn("_rowtag", F.monotonically_increasing_id()))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if tagged.rdd.getNumPartitions() == 1:  # few rows, which need no offsets
+        return tagged.withColumn(id_col, (F.col("_rowtag") + start_col).cast("long")).drop("_rowtag")
     part = F.shiftright(F.col("_rowtag"), _POSITION_BITS)
     position = F.col("_rowtag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
@@ -50,7 +53,6 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, start: Column |
             F.lit(0),
         ).alias("_offset"),
     )
-    start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
     return numbered.withColumn(
         id_col, (F.col("_offset") + position + start_col).cast("long")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from railyard import model
 from railyard.model import DimensionSpec
 from railyard.operators.dedup import latest_per_key
-from railyard.operators.upsert import classify_against, is_newer, upsert
+from railyard.operators.upsert import classify_against, prefixed, same, upsert
 
 
 def dimension_source(landing: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -69,7 +69,7 @@ def attach_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def row_order(columns: list[str]) -> Column:
     """A value that orders rows by `columns`, NULL highest, as the numbering of landing rows does."""
-    return F.struct(*[part for c in columns for part in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c))])
+    return F.expr("struct(" + ", ".join(f"{c} IS NULL AS _n_{c}, {c}" for c in columns) + ")")
 
 
 def fact_survivors(resolved: DataFrame, last: Column | None = None) -> DataFrame:
@@ -128,23 +128,15 @@ def merge_datamart(mart: DataFrame, fresh: DataFrame) -> DataFrame:
     is replaced in every column but id; anything else is kept as it was.
     """
     mart = mart.select(*model.DATAMART_COLUMNS)
-    s = fresh.select(*[F.col(c).alias("_s_" + c) for c in model.DATAMART_COLUMNS])
-    cond = F.lit(True)
-    for c in model.FACT_KEY:
-        cond = cond & mart[c].eqNullSafe(s["_s_" + c])
-    matched = mart.join(s, cond, "left")
-    take = is_newer(F.col("load_dttm"), F.col("_s_load_dttm"))
-    kept = matched.select(
+    matched = mart.join(prefixed(fresh.select(*model.DATAMART_COLUMNS), "_s_"), same(model.FACT_KEY, "_s_"), "left")
+    kept = matched.selectExpr(
         *[
-            F.col(c) if c == "id" or c in model.FACT_KEY else F.when(take, F.col("_s_" + c)).otherwise(F.col(c)).alias(c)
+            c if c == "id" or c in model.FACT_KEY else f"CASE WHEN load_dttm < _s_load_dttm THEN _s_{c} ELSE {c} END AS {c}"
             for c in model.DATAMART_COLUMNS
         ]
     )
-    k = mart.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY])
-    anti = F.lit(True)
-    for c in model.FACT_KEY:
-        anti = anti & fresh[c].eqNullSafe(k["_k_" + c])
-    inserted = fresh.join(k, anti, "left_anti").select(*model.DATAMART_COLUMNS)
+    known = prefixed(mart.select(*model.FACT_KEY), "_k_")
+    inserted = fresh.join(known, same(model.FACT_KEY, "_k_"), "left_anti").select(*model.DATAMART_COLUMNS)
     return kept.unionByName(inserted)
 
 

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from railyard.operators.numbering import number_rows, sort_keys
 
 
-def _renamed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
+def prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    """`df` with `prefix` before every column name."""
+    return df.toDF(*[prefix + c for c in df.columns])
+
+
+def same(columns: list[str], prefix: str) -> Column:
+    """Each column equals its prefixed counterpart, NULL equal to NULL."""
+    return F.expr(" AND ".join(f"{c} <=> {prefix}{c}" for c in columns))
 
 
 def is_newer(target_version: Column, source_version: Column) -> Column:
@@ -33,11 +39,7 @@ def classify_against(source: DataFrame, target: DataFrame, key: list[str], versi
     per_key = target.groupBy(*key).agg(
         F.count(F.lit(1)).alias("target_rows"), F.min(version).alias("_oldest")
     )
-    t = _renamed(per_key, "_t_")
-    cond = F.lit(True)
-    for c in key:
-        cond = cond & source[c].eqNullSafe(t["_t_" + c])
-    joined = source.join(t, cond, "left")
+    joined = source.join(prefixed(per_key, "_t_"), same(key, "_t_"), "left")
     action = (
         F.when(F.col("_t_target_rows").isNull(), F.lit("insert"))
         .when(is_newer(F.col("_t__oldest"), F.col(version)), F.lit("update"))
@@ -71,23 +73,12 @@ def upsert(
     per unmatched source key.
     """
     columns = target.columns
-    s = _renamed(source.select(*key, *dict.fromkeys(update_cols + [version])), "_s_")
-    cond = F.lit(True)
-    for c in key:
-        cond = cond & target[c].eqNullSafe(s["_s_" + c])
-    matched = target.join(s, cond, "left")
-    take = is_newer(F.col(version), F.col("_s_" + version))
-    kept_or_updated = matched.select(
-        *[
-            F.when(take, F.col("_s_" + c)).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
-            for c in columns
-        ]
+    s = prefixed(source.select(*key, *dict.fromkeys(update_cols + [version])), "_s_")
+    matched = target.join(s, same(key, "_s_"), "left")
+    kept_or_updated = matched.selectExpr(
+        *[f"CASE WHEN {version} < _s_{version} THEN _s_{c} ELSE {c} END AS {c}" if c in update_cols else c for c in columns]
     )
-    known = _renamed(target.select(*key), "_k_")
-    anti = F.lit(True)
-    for c in key:
-        anti = anti & source[c].eqNullSafe(known["_k_" + c])
-    fresh = source.join(known, anti, "left_anti")
+    fresh = source.join(prefixed(target.select(*key), "_k_"), same(key, "_k_"), "left_anti")
     start = first_new_id if first_new_id is not None else next_id(target, id_col)
     numbered = number_rows(fresh, sort_keys(key), id_col, start)
     inserted = numbered.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railyard import model
 from railyard.operators import graph, history, learn, quality, reports, star, trips
 from railyard.plans import jobs
-from railyard.plans.staging import cell_violations, clean_lines, stage
+from railyard.plans.staging import cell_violations, clean_lines
 from railyard.plans.store import Warehouse, new_root
 from railyard.session import durable, read_table
 from railyard.sources import manifest
@@ -26,7 +26,7 @@ def datamart(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing rows of the new files under the staging rules, made durable for the reports on them."""
-    return durable(stage(jobs.files(spark, data_dir), jobs.lines(spark, data_dir), jobs.ledger(spark, data_dir)).landing)
+    return durable(jobs.staged(spark, data_dir).landing)
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard import model
+from railyard.plans import staging
 from railyard.plans.load import LoadResult, run_load
 from railyard.plans.store import Warehouse, new_root, seed
 from railyard.session import read_table
@@ -43,6 +44,11 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staged(spark: SparkSession, data_dir: str) -> staging.Staged:
+    """The new files under the staging rules, without a warehouse."""
+    return staging.stage(staging.attempted_files(files(spark, data_dir), ledger(spark, data_dir)), lines(spark, data_dir))
+
+
 def seeded_warehouse(spark: SparkSession, data_dir: str, tables: list[str] = SNAPSHOT_TABLES, with_datamart: bool = True) -> Warehouse:
     """A new warehouse holding the given snapshot tables and the ledger of earlier loads."""
     wh = Warehouse(spark, new_root(spark))

@@ -22,7 +22,7 @@ from railyard import model
 from railyard.operators import star
 from railyard.operators.dedup import exact_distinct
 from railyard.operators.numbering import number_rows, sort_keys
-from railyard.operators.upsert import next_id
+from railyard.operators.upsert import next_id, prefixed, same
 from railyard.plans import staging
 from railyard.plans.store import Warehouse, month_label
 from railyard.session import durable
@@ -45,6 +45,12 @@ class LoadResult:
     landing: DataFrame
 
 
+def new_files(wh: Warehouse, files: DataFrame, drop_folder: str = model.DEFAULT_DROP_FOLDER, only: DataFrame | None = None) -> DataFrame:
+    """The files of the manifest that the warehouse has neither loaded nor rejected, or those among `only` (file_id)."""
+    failed = wh.read("load_log").filter(F.col("status") == "failed")
+    return staging.attempted_files(files, wh.read("processed_files"), drop_folder, only, failed)
+
+
 def run_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -55,7 +61,7 @@ def run_load(
     clock: _dt.datetime | None = None,
     through: str = "datamart",
     dimensions: Sequence[model.DimensionSpec] = tuple(model.DIMENSIONS),
-    only_files: DataFrame | None = None,
+    attempted: DataFrame | None = None,
     survivors_from_history: bool = False,
 ) -> LoadResult:
     """Run one load of the dropped `files` (manifest) whose decoded `lines` are given, and commit it.
@@ -63,7 +69,7 @@ def run_load(
     `through` stops the warehouse part after that step ("landing" is the staging job
     alone), and `dimensions` limits which of them are updated; the load log and the
     ledger are always written last. `after_write` is called with each table's name once
-    that table is written. `only_files` limits the load to some files of the manifest;
+    that table is written. `attempted` says which files to try, by default all new ones;
     with `survivors_from_history` each shipment key's fact survivor is chosen among all
     rows of that key landed so far, not only this load's (used when files arrive one at
     a time).
@@ -71,8 +77,9 @@ def run_load(
     started = clock or _dt.datetime.now()
     notify = after_write or (lambda table: None)
     log = wh.read("load_log")
-    failed = log.filter(F.col("status") == "failed")
-    staged = staging.stage(files, lines, wh.read("processed_files"), drop_folder, only_files, failed)
+    if attempted is None:
+        attempted = new_files(wh, files, drop_folder)
+    staged = staging.stage(attempted, lines)
 
     landing = wh.append("landing", staged.landing)
     notify("landing")
@@ -118,9 +125,8 @@ def _warehouse_steps(
     dims = {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS}
     months = [row[0] for row in landing.select(month_label(F.col("shipment_date"))).distinct().collect()]
     if from_history:
-        keys = landing.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY]).distinct()
-        landed = wh.read("landing", months)
-        pool = star.attach_ids(landed.join(keys, _key_match(landed, "_k_"), "left_semi"), dims)
+        keys = prefixed(landing.select(*model.FACT_KEY).distinct(), "_k_")
+        pool = star.attach_ids(wh.read("landing", months).join(keys, same(model.FACT_KEY, "_k_"), "left_semi"), dims)
         survivors = star.fact_survivors(pool, star.row_order(model.LANDING_COLUMNS))
     else:
         survivors = star.fact_survivors(star.attach_ids(wh.read("work_dedup"), dims))
@@ -131,20 +137,12 @@ def _warehouse_steps(
     if last < STEPS.index("datamart"):
         return
 
-    fact = wh.read("shipment_fact", months)
-    keys = survivors.select(*[F.col(c).alias("_k_" + c) for c in model.FACT_KEY])
-    touched = fact.join(keys, _key_match(fact, "_k_"), "left_semi")
+    keys = prefixed(survivors.select(*model.FACT_KEY), "_k_")
+    touched = wh.read("shipment_fact", months).join(keys, same(model.FACT_KEY, "_k_"), "left_semi")
     wh.replace_months("datamart", star.merge_datamart(wh.read("datamart", months), star.star_join(touched, dims)))
     notify("datamart")
 
 
-def _key_match(df: DataFrame, prefix: str):
-    cond = F.lit(True)
-    for c in model.FACT_KEY:
-        cond = cond & df[c].eqNullSafe(F.col(prefix + c))
-    return cond
-
-
 def _log_rows(staged: staging.Staged, first_id: int, started: _dt.datetime) -> DataFrame:
     """The load-log rows of this load's files."""
     numbered = number_rows(staging.load_log_rows(staged), sort_keys(["file_name", "file_id"]), "log_id", first_id)

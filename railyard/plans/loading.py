@@ -46,7 +46,7 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = jobs.lines(spark, data_dir)
     raw = rows.select(F.explode(F.array(*[F.col(c) for c in model.DATE_COLUMNS])).alias("raw_value"))
     distinct = raw.filter(F.col("raw_value").isNotNull()).distinct()
-    return distinct.select("raw_value", parse_mixed_date(F.col("raw_value")).alias("parsed_date"))
+    return distinct.select("raw_value", F.expr(parse_mixed_date("raw_value")).alias("parsed_date"))
 
 
 def stage_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,7 @@ def reject_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load time and plain base name stamped on each accepted file's rows."""
-    from railyard.plans.staging import stage
-
-    staged = stage(jobs.files(spark, data_dir), jobs.lines(spark, data_dir), jobs.ledger(spark, data_dir))
-    return staged.accepted.select(
+    return jobs.staged(spark, data_dir).accepted.select(
         "file_id",
         F.col("file_name").alias("source_file_name"),
         F.col("dropped_at").cast("timestamp_ntz").alias("load_dttm"),

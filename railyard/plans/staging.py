@@ -23,13 +23,9 @@ _FILE_COLUMNS = ["file_id", "path", "file_name", "suffix", "size_bytes", "droppe
 
 def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the given files with NULL tokens removed; file attributes attached."""
-    f = files.select(*[c for c in _FILE_COLUMNS if c in files.columns])
-    joined = lines.join(f, "file_id")
-    workbook = manifest.is_workbook()
-    return joined.select(
-        *[F.col(c) for c in f.columns],
-        *[cells.clean_cell(F.col(c), workbook).alias(c) for c in model.CELL_COLUMNS],
-    )
+    kept = [c for c in _FILE_COLUMNS if c in files.columns]
+    joined = lines.join(files.select(*kept), "file_id")
+    return joined.selectExpr(*kept, *[f"{cells.clean_cell(c)} AS {c}" for c in model.CELL_COLUMNS])
 
 
 def cell_violations(cleaned: DataFrame) -> DataFrame:
@@ -38,15 +34,8 @@ def cell_violations(cleaned: DataFrame) -> DataFrame:
     The counts are made durable before rows without a bad cell are dropped. A filter on
     top of the rules would make the optimizer combine dozens of their expressions.
     """
-    rules = {c: cells.violation_rule(c, F.col(c)) for c in cells.CHECKED_COLUMNS}
-    bad = F.array_compact(
-        F.array(
-            *[
-                F.when(rule.isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), rule.alias("rule")))
-                for c, rule in rules.items()
-            ]
-        )
-    )
+    checks = [f"named_struct('column_name', '{c}', 'raw_value', {c}, 'rule', {cells.violation_rule(c, c)})" for c in cells.CHECKED_COLUMNS]
+    bad = F.expr(f"filter(array({', '.join(checks)}), cell -> cell.rule IS NOT NULL)")
     found = cleaned.select("file_id", F.explode_outer(bad).alias("bad")).groupBy("file_id", "bad.column_name", "bad.raw_value", "bad.rule")
     return durable(found.agg(F.count("*").alias("cells"))).filter(F.col("column_name").isNotNull())
 
@@ -57,15 +46,12 @@ def decide_files(attempted: DataFrame, lines: DataFrame) -> DataFrame:
     A file is rejected whole if it has no known header or holds a bad cell.
     """
     cleaned = clean_lines(lines, attempted)
-    bad = [F.count_if(cells.violation_rule(c, F.col(c)).isNotNull()).alias(c) for c in cells.CHECKED_COLUMNS]
+    bad = [F.expr(f"count({cells.violation_rule(c, c)})").alias(c) for c in cells.CHECKED_COLUMNS]
     counts = cleaned.groupBy("file_id").agg(F.count("*").alias("lines"), *bad)
-    columns = F.array(*[F.when(F.col(c) > 0, F.lit(c)) for c in cells.CHECKED_COLUMNS])
+    columns = ", ".join(f"CASE WHEN {c} > 0 THEN '{c}' END" for c in cells.CHECKED_COLUMNS)
     per_file = durable(
-        counts.select(
-            "file_id",
-            "lines",
-            sum((F.col(c) for c in cells.CHECKED_COLUMNS), F.lit(0)).alias("_bad"),
-            F.array_sort(F.array_compact(columns)).alias("_columns"),
+        counts.selectExpr(
+            "file_id", "lines", " + ".join(cells.CHECKED_COLUMNS) + " AS _bad", f"array_sort(array_compact(array({columns}))) AS _columns"
         )
     )
     no_header = F.col("header_lang") == "none"
@@ -80,10 +66,10 @@ def decide_files(attempted: DataFrame, lines: DataFrame) -> DataFrame:
 
 def typed_landing(cleaned: DataFrame) -> DataFrame:
     """Cleaned lines as typed landing rows: 40 cells, load_dttm = drop time, source_file_name = file name."""
-    return cleaned.select(
-        *[cells.typed_cell(c, F.col(c)).alias(c) for c in model.CELL_COLUMNS],
-        F.col("dropped_at").cast("timestamp_ntz").alias("load_dttm"),
-        F.col("file_name").alias("source_file_name"),
+    return cleaned.selectExpr(
+        *[f"{cells.typed_cell(c, c)} AS {c}" for c in model.CELL_COLUMNS],
+        "CAST(dropped_at AS timestamp_ntz) AS load_dttm",
+        "file_name AS source_file_name",
     )
 
 
@@ -105,15 +91,14 @@ class Staged:
         return rejected.select("file_id", "file_name", "reason", "bad_cells", "bad_columns")
 
 
-def stage(
+def attempted_files(
     files: DataFrame,
-    lines: DataFrame,
     ledger: DataFrame,
     drop_folder: str = model.DEFAULT_DROP_FOLDER,
     only_files: DataFrame | None = None,
     failed: DataFrame | None = None,
-) -> Staged:
-    """Stage the dropped files; `only_files` (file_id) limits the attempt to some files, as a stream does.
+) -> DataFrame:
+    """The files that a load tries; `only_files` (file_id) limits them to some files, as a stream does.
 
     Skip decisions always follow the whole manifest's load order, so which files load
     does not depend on how files are grouped into runs. Content in `failed`
@@ -125,7 +110,12 @@ def stage(
         attempted = attempted.join(only_files.select("file_id"), "file_id", "left_semi")
     if failed is not None:
         attempted = attempted.join(failed.select("content_digest"), "content_digest", "left_anti")
-    outcomes = durable(decide_files(attempted.select(*[c for c in _FILE_COLUMNS if c in attempted.columns]), lines))
+    return durable(attempted.select(*[c for c in _FILE_COLUMNS if c in attempted.columns]))
+
+
+def stage(attempted: DataFrame, lines: DataFrame) -> Staged:
+    """Decide the attempted files by their lines, and type the lines of those that land."""
+    outcomes = durable(decide_files(attempted, lines))
     rejected = outcomes.filter(F.col("reason").isNotNull()).select("file_id", "reason")
     return Staged(
         outcomes,

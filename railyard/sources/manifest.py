@@ -52,10 +52,6 @@ def skip_decisions(files: DataFrame, ledger: DataFrame, drop_folder: str = model
     )
 
 
-def is_workbook(suffix_col: str = "suffix"):
-    return F.lower(F.col(suffix_col)).isin(*model.WORKBOOK_SUFFIXES)
-
-
 def list_folder(spark: SparkSession, folder: str, headers: dict[str, list[str]]) -> DataFrame:
     """Manifest rows for the files directly in `folder`, whose CSV headers are given by file name.
 

@@ -31,11 +31,17 @@ def test_mixed_dates(spark):
         " ": None,
         "NA": None,
         "03.04/2024": None,
+        "03.04.2024 24:00": None,
+        "03.04.2024 9:60": None,
+        "2024-4-3 23:59:59": D(2024, 4, 3),
+        "2024-04": None,
+        "2024-04-03T10:00": None,
+        "29/02/2023": None,
         "132321": None,
         "-81183": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "raw string")
-    got = {r.raw: r.d for r in df.select("raw", parse_mixed_date(F.col("raw")).alias("d")).collect()}
+    got = {r.raw: r.d for r in df.select("raw", F.expr(parse_mixed_date("raw")).alias("d")).collect()}
     assert got == cases
 
 
@@ -46,6 +52,9 @@ def test_typing_and_rules(spark):
         ("wagon_number", " ", None, "integer"),
         ("cargo_class", "40000", None, "short"),
         ("cargo_class", "2.00", 2, None),
+        ("cargo_class", "99999999999999999999", None, "short"),
+        ("cargo_class", "2.5", None, "integer"),
+        ("wagon_number", "99999999999999999999", None, "integer"),
         ("volume", "1.005", Decimal("1.01"), None),
         ("volume", "12,5", None, "decimal"),
         ("volume", "100000000", None, "decimal"),
@@ -55,15 +64,13 @@ def test_typing_and_rules(spark):
     ]
     for name, raw, typed, rule in rows:
         df = spark.createDataFrame([(raw,)], "c string")
-        got = df.select(
-            cells.typed_cell(name, F.col("c")).alias("t"), cells.violation_rule(name, F.col("c")).alias("r")
-        ).first()
+        got = df.selectExpr(f"{cells.typed_cell(name, 'c')} AS t", f"{cells.violation_rule(name, 'c')} AS r").first()
         assert (got.t, got.r) == (typed, rule), name + " " + raw
 
 
 def test_null_tokens_depend_on_format(spark):
     df = spark.createDataFrame([("NA",), (" ",), ("",), ("x",)], "c string")
-    book = [r[0] for r in df.select(cells.clean_cell(F.col("c"), True)).collect()]
-    text = [r[0] for r in df.select(cells.clean_cell(F.col("c"), False)).collect()]
+    book = [r[0] for r in df.selectExpr(cells.clean_cell("c", "true")).collect()]
+    text = [r[0] for r in df.selectExpr(cells.clean_cell("c", "false")).collect()]
     assert book == [None, None, None, "x"]
     assert text == [None, " ", None, "x"]

@@ -21,7 +21,7 @@ def test_rows_are_bound_by_each_files_own_header(spark, tmp_path):
     odd = 'a "quoted", cell\nwith a \\ break'
     write(tmp_path, "english.csv", ["tariff", "sender", "payer"], ["1", odd, " "], ["1", odd, " "])
     write(tmp_path, "rus № 1+.csv", [LABEL["sender"], "remark", LABEL["tariff"]], ["Шахта", "x", "2"], start="﻿")
-    write(tmp_path, "short.csv", ["sender"], [""], ["one"])
+    write(tmp_path, "short.csv", ["sender"], [""], ["one"], ["sender"])
     write(tmp_path, "strange.csv", ["what", "is this"], ["3", "4"])
     write(tmp_path, "only header.csv", ["sender", "tariff"])
     (tmp_path / "notes.txt").write_text("sender\nnobody")
@@ -34,6 +34,7 @@ def test_rows_are_bound_by_each_files_own_header(spark, tmp_path):
             ("rus № 1+.csv", "Шахта", "2", None),
             ("short.csv", "one", None, None),
             ("short.csv", None, None, None),
+            ("short.csv", "sender", None, None),
         ],
         key=str,
     )

@@ -21,7 +21,7 @@ def test_files_are_decided_whole(spark):
         ("break.csv", 9, [{"tariff": "12\n"}]),
     )
     ledger = rows_of(spark, "processed_files", {"message_id": "seen.csv"})
-    staged = staging.stage(files, lines, ledger)
+    staged = staging.stage(staging.attempted_files(files, ledger), lines)
     assert only(staged.accepted, "file_name", "lines") == [("a.csv", 2), ("empty.csv", 0)]
     assert only(staged.rejected, "file_name", "reason", "bad_cells", "bad_columns") == [
         ("bad.xlsx", "bad_cells", 3, ["cargo_class", "volume"]),
@@ -40,7 +40,7 @@ def test_files_are_decided_whole(spark):
 def test_landing_rows_are_typed_and_stamped(spark):
     line = {"wagon_number": "12.0", "volume": "1.005", "shipment_date": "31.02.2024", "sender": " ", "payer": "N/A"}
     files, lines = drop(spark, ("a b.csv", 1, [line]), ("c.xls", 2, [line]))
-    rows = staging.stage(files, lines, rows_of(spark, "processed_files")).landing.orderBy("source_file_name").collect()
+    rows = staging.stage(staging.attempted_files(files, rows_of(spark, "processed_files")), lines).landing.orderBy("source_file_name").collect()
     assert [(r.wagon_number, r.volume, r.shipment_date, r.payer) for r in rows] == [(12, Decimal("1.01"), None, None)] * 2
     assert [(r.sender, r.source_file_name, r.load_dttm.day) for r in rows] == [(" ", "a b.csv", 1), (None, "c.xls", 2)]
     assert rows[0].load_dttm == dt.datetime(2025, 4, 1)
