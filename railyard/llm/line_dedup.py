@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.texts import lower, map_batches, raw, text_bytes
+from railyard.llm.texts import free_names, lower, map_batches, raw, text_bytes
 from railyard.session import durable, read_table
 
 MIN_CHARACTERS = 20
@@ -187,7 +187,8 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     min_characters = options.get("min_characters", MIN_CHARACTERS)
     lost = repeated_lines(docs, id_col=id_col, text_col=text_col, **options)
-    joined = docs.join(lost, F.col(id_col).eqNullSafe(F.col("_doc")), "left").drop("_doc")
+    doc, keys_ = free_names(docs, "_doc", "_keys")
+    joined = docs.join(lost.toDF(doc, keys_), F.col(id_col).eqNullSafe(F.col(doc)), "left").drop(doc)
 
     def rebuild(batch: pa.RecordBatch) -> pa.RecordBatch:
         at = batch.schema.get_field_index(text_col)

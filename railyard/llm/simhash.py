@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.texts import lower, map_batches, raw, text_bytes
+from railyard.llm.texts import free_names, lower, map_batches, raw, text_bytes
 from railyard.operators.graph import components
 from railyard.session import durable, read_table
 
@@ -209,15 +209,16 @@ def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     digest = F.unhex(F.sha2(raw(text_col), 256))
     key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), digest.alias("digest"))
-    keyed = docs.withColumn("_key", key)
-    found = near_duplicates(keyed.select("_key", text_col), id_col="_key", text_col=text_col, **options)
-    counted = durable(found.groupBy(F.col("_key").alias("_copy"), "component_id").count())
-    is_first = F.col("_copy") == F.col("component_id")
-    several = counted.filter(~is_first | (F.col("count") > 1)).select("_copy")
-    repeated = counted.filter(is_first & (F.col("count") > 1)).select("_copy")
-    same = F.col("_key") == F.col("_copy")
+    own, copy = free_names(docs, "_key", "_copy")
+    keyed = docs.withColumn(own, key)
+    found = near_duplicates(keyed.select(own, text_col), id_col=own, text_col=text_col, **options)
+    counted = durable(found.groupBy(F.col(own).alias(copy), "component_id").count())
+    is_first = F.col(copy) == F.col("component_id")
+    several = counted.filter(~is_first | (F.col("count") > 1)).select(copy)
+    repeated = counted.filter(is_first & (F.col("count") > 1)).select(copy)
+    same = F.col(own) == F.col(copy)
     single = keyed.join(several, same, "left_anti")
-    return single.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["_key"])).drop("_key")
+    return single.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates([own])).drop(own)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

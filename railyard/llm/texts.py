@@ -53,6 +53,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many more underscores before it as `df` needs to have no such column."""
+    taken = {column.lower() for column in df.columns}
+    return ["_" * next(n for n in range(len(taken) + 1) if "_" * n + name.lower() not in taken) + name for name in names]
+
+
 def raw(column: str) -> Column:
     """The column as UTF-8 bytes, empty where missing."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -55,3 +55,14 @@ def test_removal_keeps_columns_and_rows(spark):
     texts = {(row.doc_id, row.text) for row in kept.collect() if row.doc_id in (None, 3, 6)}
     assert texts == {(3, LICENCE), (3, f"short line\n{LICENCE}\r\n{LICENCE}"), (6, None), (None, "")}
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark):
+    line = "a line that three documents share"
+    docs = spark.createDataFrame([(n, f"{line}\n{n}") for n in range(3)], "doc_id long, text string")
+    docs = docs.withColumns({name: F.col("doc_id") * 10 for name in ("_doc", "__doc", "_Keys", "key")})
+    kept = remove_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(row) for row in kept.collect()) == [
+        (0, "0", 0, 0, 0, 0), (1, "1", *[10] * 4), (2, f"{line}\n2", *[20] * 4)
+    ]

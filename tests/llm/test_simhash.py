@@ -67,6 +67,14 @@ def test_near_copies_share_the_smallest_id(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_columns_with_clashing_names_stay(spark):
+    docs = spark.createDataFrame([(1, "same text"), (2, "same text"), (3, "other")], "doc_id long, text string")
+    docs = docs.withColumns({name: F.col("doc_id") * 10 for name in ("_key", "_COPY", "print", "part")})
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(row) for row in kept.collect()) == [(1, "same text", *[10] * 4), (3, "other", *[30] * 4)]
+
+
 def test_one_row_stays_of_copies_with_equal_or_missing_ids(spark):
     base = " ".join(f"word{i}" for i in range(3000))
     texts = [(4, base), (4, base), (4, base + " end"), (None, base), (None, "no id"), (None, "no id"), (6, "alone")]
