@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard import model
@@ -189,3 +189,39 @@ def tariff_outliers(fact: DataFrame, min_rows: int = 20, width: float = 5.0) ->
     mad = lower_median(dev, "cargo_id", "_dev", "mad").drop("rows")
     out = dev.join(mad, "cargo_id").filter((F.col("mad") > 0) & (F.col("_dev") > width * F.col("mad")))
     return out.select("shipment_id", "cargo_id", "rate", "med", "mad")
+
+
+def line_outcomes(
+    decisions: DataFrame, rejected: DataFrame, lines: DataFrame, distinct: DataFrame, classified: DataFrame
+) -> DataFrame:
+    """Where a load left every line of the dropped files: one row per `file_name` and `dropped_at`.
+
+    Of a file's `lines`, some are `skipped` or `rejected` with the whole file, some are `copies`
+    of another line, and some are `outvoted` by another row for the same shipment. The rest is
+    `inserted`, `updated` or `stale`. The seven always add up to `lines`.
+
+    `decisions` says which files the load skipped, `distinct` holds its landing rows without
+    copies, and `classified` those chosen for the fact with what became of them.
+    """
+    sizes = lines.groupBy("file_id").agg(F.count("*").alias("n"))
+    files = decisions.join(sizes, "file_id", "left").join(rejected.select("file_id", "reason"), "file_id", "left")
+    skipped, spoilt = F.col("action") != "load", F.col("reason").isNotNull()
+
+    def lines_of(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.coalesce("n", F.lit(0))).otherwise(0))
+
+    per_file = files.groupBy("file_name", F.col("dropped_at").cast("timestamp_ntz").alias("dropped_at")).agg(
+        lines_of(F.lit(True)).alias("lines"),
+        lines_of(skipped).alias("skipped"),
+        lines_of(~skipped & spoilt).alias("rejected"),
+        lines_of(~skipped & ~spoilt).alias("landed"),
+    )
+    file = [F.col("source_file_name").alias("file_name"), F.col("load_dttm").alias("dropped_at")]
+    actions = {"inserted": "insert", "updated": "update", "stale": "stale"}
+    kept = distinct.groupBy(*file).agg(F.count("*").alias("kept"))
+    chosen = classified.groupBy(*file).agg(*[F.count_if(F.col("action") == action).alias(name) for name, action in actions.items()])
+    counted = per_file.join(kept, ["file_name", "dropped_at"], "left").join(chosen, ["file_name", "dropped_at"], "left").na.fill(0)
+    return counted.selectExpr(
+        "file_name", "dropped_at", "lines", "skipped", "rejected", "landed - kept AS copies",
+        "kept - inserted - updated - stale AS outvoted", *actions,
+    )

@@ -311,3 +311,17 @@ def heavy_hitter_stations(mart: DataFrame, share: float = 0.01) -> DataFrame:
     counts = durable(mart.groupBy("departure_station_rus_code").agg(F.count("*").alias("rows_est")))
     total = counts.agg(F.sum("rows_est")).first()[0] or 0
     return counts.filter(F.col("departure_station_rus_code").isNotNull() & (F.col("rows_est") >= share * total))
+
+
+def dashboard_summary(mart: DataFrame) -> DataFrame:
+    """Shipments, volume, tariff and wagon-km for each month, cargo class, wagon type and pair of countries that occur together.
+
+    Every filter of the dashboards by time, cargo or geography can be answered from it.
+    """
+    month = F.trunc("shipment_date", "month").alias("month")
+    return mart.groupBy(month, "cargo_class", "wagon_type", "departure_country", "destination_country").agg(
+        F.count("*").alias("shipments"),
+        F.sum("volume").cast("decimal(20,2)").alias("volume"),
+        F.sum("tariff").alias("tariff"),
+        F.sum("wagon_km").alias("wagon_km"),
+    )

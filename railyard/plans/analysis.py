@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard import model
-from railyard.operators import graph, history, learn, quality, reports, star, trips
+from railyard.operators import companies, graph, history, learn, quality, reports, star, trips
 from railyard.plans import jobs
 from railyard.plans.staging import cell_violations, clean_lines
 from railyard.plans.store import Warehouse, new_root
@@ -211,3 +211,10 @@ def transit_days_model(spark, data_dir):
 
 def volume_forecast(spark, data_dir):
     return learn.forecast_volume(learn.monthly_volume(datamart(spark, data_dir, "shipment_date", "departure_country", "volume")))
+
+
+def company_registry(spark, data_dir):
+    dims = jobs.dimensions(spark, data_dir)
+    return companies.company_registry([landing(spark, data_dir), *(dims[name] for name in ("sender_dim", "consignee_dim", "wagon_dim"))]).select(
+        "okpo", "name", "spellings", "roles"
+    )

@@ -87,7 +87,7 @@ def run_load(
         wh.append("quarantine", staged.quarantine)
         notify("quarantine")
     if through != "landing" and not staged.accepted.isEmpty():
-        _warehouse_steps(wh, landing, notify, STEPS.index(through), dimensions, survivors_from_history)
+        fold_rows(wh, landing, survivors_from_history, notify, through, dimensions)
 
     wh.append("load_log", _log_rows(staged, next_id(log, "log_id"), started))
     notify("load_log")
@@ -97,14 +97,16 @@ def run_load(
     return LoadResult(staged, landing)
 
 
-def _warehouse_steps(
+def fold_rows(
     wh: Warehouse,
     landing: DataFrame,
-    notify: Callable[[str], None],
-    last: int,
-    dimensions: Sequence[model.DimensionSpec],
-    from_history: bool,
+    from_history: bool = True,
+    notify: Callable[[str], None] = lambda table: None,
+    through: str = "datamart",
+    dimensions: Sequence[model.DimensionSpec] = tuple(model.DIMENSIONS),
 ) -> None:
+    """Take rows that have landed on to dimensions, fact and datamart, without a commit; `run_load` explains the options."""
+    last = STEPS.index(through)
     if not from_history:
         wh.replace("work_dedup", dedup_rows(landing))
         notify("work_dedup")

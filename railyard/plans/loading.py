@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railyard import model
 from railyard.functions.dates import parse_mixed_date
-from railyard.operators import star
+from railyard.operators import quality, star
 from railyard.plans import jobs
 from railyard.plans.load import LoadResult, run_load
 from railyard.plans.store import SCHEMAS, Warehouse, new_root, seed, start_empty
@@ -109,9 +109,13 @@ def merge_cargo_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_after_load(spark, data_dir, model.CARGO)
 
 
+def _with_ids(wh: Warehouse) -> DataFrame:
+    return star.attach_ids(wh.read("work_dedup"), {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS})
+
+
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, _ = jobs.loaded_warehouse(spark, data_dir, through="dimensions")
-    return star.attach_ids(wh.read("work_dedup"), {spec.name: wh.read(spec.name) for spec in model.DIMENSIONS})
+    return _with_ids(wh)
 
 
 def resolve_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +136,20 @@ def classify_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the load left the lines of each dropped file: skipped, rejected, merged, outvoted or in the fact."""
+    before = jobs.ledger(spark, data_dir)
+    wh, result = jobs.loaded_warehouse(spark, data_dir, through="dimensions")
+    survivors = star.fact_survivors(_with_ids(wh)).select(*model.FACT_KEY, *model.LINEAGE_COLUMNS)
+    return quality.line_outcomes(
+        manifest.skip_decisions(jobs.files(spark, data_dir), before),
+        result.staged.rejected,
+        jobs.lines(spark, data_dir),
+        wh.read("work_dedup"),
+        star.classify_fact(survivors, read_table(spark, data_dir, "shipment_fact")),
+    )
+
+
 def upsert_shipment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the load (touched months rewritten)."""
     wh, _ = jobs.loaded_warehouse(spark, data_dir, through="shipment_fact")

@@ -5,8 +5,8 @@ all of them visible together with one small file that lists each table's current
 folders. A load that stops earlier leaves the warehouse as it was, because nothing
 points at its folders. No table is overwritten while somebody reads it.
 
-Landing rows, fact and datamart are split by shipment month, so a load rewrites only the
-months it touches.
+Landing rows, fact, datamart and the dashboards' summary are split by shipment month, so a
+load rewrites only the months it touches.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from railyard import model
 from railyard.operators.star import month_of, star_join
 from railyard.session import scratch_path
 
-MONTHLY_TABLES = ("landing", "shipment_fact", "datamart")
+# Tables split by month, with the date that decides.
+MONTHLY_TABLES = {"landing": "shipment_date", "shipment_fact": "shipment_date", "datamart": "shipment_date", "dashboard_summary": "month"}
 NO_MONTH = "none"  # the part of rows without a shipment date
 
 _PART = "shipment_month"
@@ -71,6 +72,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "work_dedup": T.StructType([T.StructField("stg_id", T.LongType())] + list(model.LANDING_SCHEMA.fields)),
     "shipment_fact": _fact_schema(),
     "datamart": _mart_schema(),
+    "dashboard_summary": T.StructType(
+        [T.StructField("month", T.DateType())]
+        + [T.StructField(c, model.cell_type(c)) for c in ("cargo_class", "wagon_type", "departure_country", "destination_country")]
+        + [
+            T.StructField("shipments", T.LongType()),
+            T.StructField("volume", T.DecimalType(20, 2)),
+            T.StructField("tariff", T.LongType()),
+            T.StructField("wagon_km", T.LongType()),
+        ]
+    ),
     "load_log": T.StructType(
         [
             T.StructField("log_id", T.LongType()),
@@ -169,7 +180,7 @@ class Warehouse:
         if table not in MONTHLY_TABLES:
             rows.write.parquet(folder)
             return {_WHOLE: [folder]}
-        by_month = rows.withColumn(_PART, month_label(F.col("shipment_date"))).hint("rebalance", _PART)
+        by_month = rows.withColumn(_PART, month_label(F.col(MONTHLY_TABLES[table]))).hint("rebalance", _PART)
         by_month.write.partitionBy(_PART).parquet(folder)
         found = [name for name in self.fs.names(folder) if name.startswith(f"{_PART}=")]
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in found}
@@ -192,6 +203,11 @@ class Warehouse:
         self._folders[table] = parts
         return self._load(table, [folder for folders in added.values() for folder in folders])
 
+    def changed_months(self, table: str, since: Warehouse) -> list[str]:
+        """The months of `table` that were written after the state `since`; no rows are read."""
+        now, then = self._folders.get(table, {}), since._folders.get(table, {})
+        return sorted(month for month in now.keys() | then.keys() if now.get(month) != then.get(month))
+
     def commit(self) -> None:
         """Make everything this object wrote the warehouse's state. Fails if another load did so meanwhile."""
         self.fs.write_text(self._state_file(self.version + 1), json.dumps(self._folders))
