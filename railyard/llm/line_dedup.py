@@ -6,14 +6,17 @@ hashes seen once, one for hashes seen again. A second pass looks every line up i
 them and to choose the one that keeps the line. Documents are then rebuilt without the
 others' copies.
 
-The filters have a fixed size and are built in segments, each by its own task. A corpus
-too large for them makes more lines suspects, which costs shuffling but changes nothing
-in the result. A 128-bit digest stands for a line.
+The filters are built in segments, each by its own task. Only the second one is broadcast,
+and its size follows the number of repeated lines, so that lines found once stay rare
+among the suspects as the corpus grows. Past some billion lines the filters fill up, which
+makes more lines suspects and costs shuffling, but changes nothing in the result. A
+128-bit digest stands for a line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ from railyard.session import durable, read_table
 
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3
-FILTER_BITS = 1 << 28  # 32 MB a filter
+FILTER_BITS = 1 << 31  # places of each filter while it is filled
 _SEGMENTS = 64
+_SEGMENT_BITS = 1 << 23  # the most places that a segment keeps for the broadcast, 64 MB in all
+_ROOM = 16  # places for each one that is taken
 
 _BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -53,8 +58,31 @@ def _bits(keys: list[bytes], filter_bits: int) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2) & np.uint64(filter_bits - 1)
 
 
-def _seen_again(docs: DataFrame, min_characters: int, filter_bits: int) -> np.ndarray:
-    """The packed filter of line hashes that occur in more than one document."""
+class Repeats(NamedTuple):
+    """The hashes that were seen again: packed bits of all segments, each segment's first byte, and its places less one."""
+
+    packed: np.ndarray
+    starts: np.ndarray
+    masks: np.ndarray
+
+    def may_hold(self, bits: np.ndarray, filter_bits: int) -> np.ndarray:
+        """Whether both places of each hash are taken."""
+        segments = bits // np.uint64(filter_bits // _SEGMENTS)
+        places = bits & self.masks[segments]
+        found = self.packed[self.starts[segments] + (places >> np.uint64(3))]
+        return (found >> (np.uint8(7) - (places & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
+
+
+def _packed(taken: np.ndarray, most: int) -> bytes:
+    """The taken places as packed bits, folded to a power of two with room for them, `most` at most."""
+    size = max(8, min(most, _SEGMENT_BITS, 1 << (_ROOM * len(taken)).bit_length()))
+    places = np.zeros(size, bool)
+    places[taken & (size - 1)] = True
+    return np.packbits(places).tobytes()
+
+
+def _seen_again(docs: DataFrame, min_characters: int, filter_bits: int) -> Repeats:
+    """The filter of line hashes that occur in more than one document."""
     segment_bits = filter_bits // _SEGMENTS
 
     def positions(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -75,14 +103,14 @@ def _seen_again(docs: DataFrame, min_characters: int, filter_bits: int) -> np.nd
                 bits, counts = np.unique(np.frombuffer(part, np.uint32), return_counts=True)
                 again[bits[(counts > 1) | once[bits]]] = True
                 once[bits] = True
-        yield pa.RecordBatch.from_arrays([segment, pa.array([np.packbits(again).tobytes()])], names=["segment", "bits"])
+        yield pa.RecordBatch.from_arrays([segment, pa.array([_packed(np.flatnonzero(again), segment_bits)])], names=["segment", "bits"])
 
     schema = "segment int, bits binary"
     segments = map_batches(docs, positions, schema).groupBy("segment").applyInArrow(fill, schema).collect()
-    filled = np.zeros((_SEGMENTS, segment_bits // 8), np.uint8)
-    for row in segments:
-        filled[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return filled.ravel()
+    filled = {row.segment: bytes(row.bits) for row in segments}
+    parts = [filled.get(segment, bytes(1)) for segment in range(_SEGMENTS)]
+    sizes = np.array([len(part) for part in parts], np.uint64)
+    return Repeats(np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes, sizes * np.uint64(8) - np.uint64(1))
 
 
 def repeated_lines(
@@ -107,9 +135,7 @@ def repeated_lines(
         for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch, "_text")):
             if keys := _own_keys(text, min_characters):
                 bits = _bits(keys, filter_bits)
-                packed = again.value[bits >> np.uint64(3)]
-                hit = (packed >> (np.uint8(7) - (bits & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
-                for at in np.flatnonzero(hit):
+                for at in np.flatnonzero(again.value.may_hold(bits, filter_bits)):
                     holders.setdefault(keys[at], []).append(doc)
         return pa.RecordBatch.from_arrays(
             [pa.array(list(holders), pa.binary()), pa.array(list(holders.values()), pa.list_(batch.schema.field(0).type))],

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from railyard.llm import line_dedup
 from railyard.llm.line_dedup import dedup_lines, remove_repeated_lines
 
 LICENCE = "Permission is hereby granted, free of charge"
@@ -41,6 +42,21 @@ def test_lines_equal_brute_force(spark, filter_bits):
     assert sorted(rows) == sorted(expected(TEXTS))
 
 
+@pytest.mark.parametrize("documents", [2_000, 100_000])
+def test_few_lines_found_once_are_suspects(spark, documents):
+    lines = F.expr("concat('a line that only document ', id, ' holds\n', 'a line that ten documents hold: ', id div 10)")
+    docs = spark.range(documents).select(lines.cast("binary").alias("_text"))
+    found = line_dedup._seen_again(docs, 20, line_dedup.FILTER_BITS)
+
+    def suspects(form, numbers):
+        keys = [key for n in numbers for key in line_dedup.line_keys(form.format(n).encode())]
+        return found.may_hold(line_dedup._bits(keys, line_dedup.FILTER_BITS), line_dedup.FILTER_BITS).mean()
+
+    assert suspects("a line that only document {} holds", range(documents)) < 0.02
+    assert suspects("a line that ten documents hold: {}", range(documents // 10)) == 1
+    assert found.packed.nbytes < 16 * documents
+
+
 def test_table_equals_brute_force(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = [tuple(row) for row in dedup_lines(docs).collect()]
