@@ -13,8 +13,10 @@ partition, where that word's own count is at hand too. A pair of two rare words
 both: the first word's partition adds the score of the pair if the corpus holds it, the
 second word's the backed-off score if not.
 
-Pairs are counted per batch of documents first, which leaves a very common pair one row
-a batch, and the documents' own pairs are split further by salts.
+Pairs of the `_COMMON` most frequent words are counted first and broadcast as well, a table
+of fixed size. Every other pair holds a word that makes up less than one in `_COMMON` of all
+words, so no partition is flooded by a pair that most documents share, and each count is
+sent to one partition only. Pairs are counted per batch of documents before they are sent.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +46,9 @@ _START = 0  # place of the text's start
 _WORD_BITS = 20
 _RARE = np.uint64(1 << 63)  # marks the hash of a word without a place
 _NEXT = np.uint64(1 << 62)  # marks a neighbour that comes after the rare word, not before it
+_COMMON_BITS = 10
+_COMMON = 1 << _COMMON_BITS  # places whose pairs are broadcast
 _BUCKET_WORDS = 1 << 22
-_SALT_DOCUMENTS = 1 << 22
 _LOOKUP_DOCUMENTS = 1 << 12  # documents whose pairs are held together for the lookup
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multipliers that spread keys over their high bits
 _SPREAD_NEIGHBOUR = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -124,6 +128,33 @@ def _pairs(texts: list[bytes], places: Places) -> tuple[np.ndarray, np.ndarray,
     return sizes, first, second
 
 
+def _common_keys(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs consist of common words, and the keys of those pairs."""
+    common = (first | second) < _COMMON
+    return common, (first[common] << np.uint64(_COMMON_BITS) | second[common]).astype(np.int64)
+
+
+def _gains(first: np.ndarray, second: np.ndarray, seen: np.ndarray, single: np.ndarray, backed_off: np.ndarray) -> np.ndarray:
+    """What pairs of frequent words, each seen `MIN_PAIRS` times or more, add to their backed-off scores."""
+    return np.log(seen / single[first]) - backed_off[second]
+
+
+def _common_gains(texts: DataFrame, places: Broadcast, vocabulary: Vocabulary) -> np.ndarray:
+    """What each pair of common words adds to its backed-off score, by key; `_COMMON` squared values."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, first, second = _pairs(text_bytes(batch, "_text"), places.value)
+        keys, seen = np.unique(_common_keys(first, second)[1], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen)], names=["pair", "n"])
+
+    counted = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = counted.filter(F.col("n") >= MIN_PAIRS).toArrow()
+    keys, seen = found["pair"].to_numpy(), found["n"].to_numpy()
+    gains = np.zeros(_COMMON * _COMMON)
+    gains[keys] = _gains(keys >> _COMMON_BITS, keys & (_COMMON - 1), seen, vocabulary.counts, vocabulary.backed_off())
+    return gains
+
+
 def _rare_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(position, rare word, marked neighbour) of every rare word in the pairs; pairs of two rare words appear twice."""
     begins, ends = np.flatnonzero(first >= _RARE), np.flatnonzero(second >= _RARE)
@@ -187,16 +218,17 @@ def score_documents(
     texts = docs.select(F.col(id_col).alias("doc_id"), raw(text_col).alias("_text"))
     vocabulary = read_vocabulary(texts, min(vocabulary_size, (1 << _WORD_BITS) - 1))
     bits = min(16, max(4, math.ceil(math.log2(max(1, vocabulary.words / _BUCKET_WORDS)))))
-    salts = 1 + vocabulary.documents // _SALT_DOCUMENTS
     places = context.broadcast(vocabulary.places)
+    common_gains = context.broadcast(_common_gains(texts.select("_text"), places, vocabulary))
     counts = context.broadcast((vocabulary.counts, vocabulary.backed_off(), vocabulary.words))
     shift = np.uint64(_WORD_BITS)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, first, second = _pairs(text_bytes(batch, "_text"), places.value)
         _, rare, neighbours = _rare_pairs(first, second)
-        keys = (first << shift | second)[(first | second) < _RARE]
-        del first, second
+        both = first | second
+        keys = (first << shift | second)[(both >= _COMMON) & (both < _RARE)]
+        del first, second, both
         keys, seen = np.unique(keys, return_counts=True)
         order, edges = _by_bucket(keys, bits)
         columns = [pa.array(range(1 << bits), pa.int32()), _slices(keys[order], edges), _slices(seen[order].astype("<u4"), edges)]
@@ -207,7 +239,8 @@ def score_documents(
     def explode(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, first, second = _pairs(text_bytes(batch, "_text"), places.value)
         owners = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), sizes)
-        frequent = (first | second) < _RARE
+        common, common_keys = _common_keys(first, second)
+        frequent = ((first | second) < _RARE) & ~common
         keys, times = np.unique(
             owners[frequent] << shift + shift | first[frequent] << shift | second[frequent], return_counts=True
         )
@@ -223,12 +256,14 @@ def score_documents(
         ids = batch.column(0)
         known = second < _RARE
         base = np.bincount(owners[known].astype(np.int64), counts.value[1][second[known].astype(np.int64)], batch.num_rows)
+        base += np.bincount(owners[common].astype(np.int64), common_gains.value[common_keys], batch.num_rows)
         rows = []
         for bucket, (begin, end) in enumerate(zip(edges, edges[1:])):
             own, held = np.unique(documents[begin:end], return_counts=True)
             rows.append((bucket, ids.take(pa.array(own)), held, keys[begin:end].tobytes(), times[begin:end].tobytes(), None, None))
-        # One more row holds every document's size and its frequent words' backed-off scores.
-        rows.append((0, ids, np.zeros(batch.num_rows, np.int64), b"", b"", base, sizes))
+        # One more row, in any bucket, holds every document's size and what its broadcast counts give.
+        anywhere = xxhash.xxh3_64_intdigest(sizes.tobytes()) % (1 << bits)
+        rows.append((anywhere, ids, np.zeros(batch.num_rows, np.int64), b"", b"", base, sizes))
         return pa.RecordBatch.from_pylist(
             [
                 {
@@ -254,7 +289,7 @@ def score_documents(
         seen = np.bincount(place, _joined(table["seen"], "<u4"), len(keys))
         keys, seen = keys[seen >= MIN_PAIRS], seen[seen >= MIN_PAIRS]
         first, second = (keys >> shift).astype(np.int64), (keys & np.uint64((1 << _WORD_BITS) - 1)).astype(np.int64)
-        gains = np.log(seen / single[first]) - backed_off[second]
+        gains = _gains(first, second, seen, single, backed_off)
         rare, added = _rare_scores(_joined(table["rare"]), _joined(table["neighbours"]), single, backed_off, everything)
         keys = np.concatenate((keys, rare, np.array([0xFFFFFFFFFFFFFFFF], np.uint64)))
         gains = np.concatenate((gains, added, np.zeros(1)))
@@ -281,19 +316,15 @@ def score_documents(
             }
         )
 
-    table = map_batches(texts, count, "bucket int, pairs binary, seen binary, rare binary, neighbours binary").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
+    table = map_batches(texts, count, "bucket int, pairs binary, seen binary, rare binary, neighbours binary")
     schema = texts.select(F.lit(0).alias("bucket"), F.array("doc_id").alias("docs"))
     for name in ("held", "pairs", "times", "base", "words"):
         schema = schema.withColumn(name, F.lit(None).cast("binary"))
-    exploded = map_batches(texts, explode, schema.schema, _LOOKUP_DOCUMENTS).withColumn(
-        "salt", F.pmod(F.xxhash64("docs"), F.lit(salts)).cast("int")
-    )
+    exploded = map_batches(texts, explode, schema.schema, _LOOKUP_DOCUMENTS)
     parts = texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("words")).schema
     return (
-        table.groupBy("bucket", "salt")
-        .cogroup(exploded.groupBy("bucket", "salt"))
+        table.groupBy("bucket")
+        .cogroup(exploded.groupBy("bucket"))
         .applyInArrow(look_up, parts)
         .groupBy("doc_id")
         .agg(F.sum("words").alias("n_words"), F.sum("score").alias("total"))
