@@ -49,7 +49,8 @@ _NEXT = np.uint64(1 << 62)  # marks a neighbour that comes after the rare word,
 _COMMON_BITS = 10
 _COMMON = 1 << _COMMON_BITS  # places whose pairs are broadcast
 _BUCKET_WORDS = 1 << 22
-_LOOKUP_DOCUMENTS = 1 << 12  # documents whose pairs are held together for the lookup
+_COUNT_BYTES = 16 << 20  # text whose pairs are counted together
+_LOOKUP_BYTES = 8 << 20  # text whose pairs are held together for the lookup
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd multipliers that spread keys over their high bits
 _SPREAD_NEIGHBOUR = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -147,7 +148,7 @@ def _common_gains(texts: DataFrame, places: Broadcast, vocabulary: Vocabulary) -
         keys, seen = np.unique(_common_keys(first, second)[1], return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen)], names=["pair", "n"])
 
-    counted = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = map_batches(texts, count, "pair long, n long", size=_LOOKUP_BYTES).groupBy("pair").agg(F.sum("n").alias("n"))
     found = counted.filter(F.col("n") >= MIN_PAIRS).toArrow()
     keys, seen = found["pair"].to_numpy(), found["n"].to_numpy()
     gains = np.zeros(_COMMON * _COMMON)
@@ -316,11 +317,11 @@ def score_documents(
             }
         )
 
-    table = map_batches(texts, count, "bucket int, pairs binary, seen binary, rare binary, neighbours binary")
+    table = map_batches(texts, count, "bucket int, pairs binary, seen binary, rare binary, neighbours binary", size=_COUNT_BYTES)
     schema = texts.select(F.lit(0).alias("bucket"), F.array("doc_id").alias("docs"))
     for name in ("held", "pairs", "times", "base", "words"):
         schema = schema.withColumn(name, F.lit(None).cast("binary"))
-    exploded = map_batches(texts, explode, schema.schema, _LOOKUP_DOCUMENTS)
+    exploded = map_batches(texts, explode, schema.schema, size=_LOOKUP_BYTES)
     parts = texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("words")).schema
     return (
         table.groupBy("bucket")

@@ -9,7 +9,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,15 +66,28 @@ def raw(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose last column, a text, adds up to `size` bytes or little more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(), dtype=np.int64)
+    starts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def map_batches(
-    df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, rows: int | None = None
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    rows: int | None = None,
+    size: int | None = None,
 ) -> DataFrame:
-    """`function` applied to every Arrow batch of `df`, or to `rows` rows at a time to save memory."""
+    """`function` applied to every Arrow batch of `df`; to save memory, to `rows` rows or about `size` bytes of text at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, rows or batch.num_rows or 1):
-                yield function(batch.slice(start, rows))
+                part = batch.slice(start, rows)
+                yield from map(function, _pieces(part, size) if size else [part])
 
     return df.mapInArrow(run, schema)
 
