@@ -2,8 +2,9 @@
 
 import pytest
 
-from railyard.plans import staging
-from tests.freight import drop
+from railyard.operators import numbering
+from railyard.plans import load, staging
+from tests.freight import drop, rows_of
 
 
 def moves(df):
@@ -25,3 +26,12 @@ def test_lines_land_where_they_are_read(spark, nothing_is_small):
     staged = staging.stage(files, lines)
     assert moves(staged.landing) == moves(staged.quarantine) == 0
     assert (staged.landing.count(), staged.quarantine.count()) == (2, 1)
+
+
+def test_copies_go_and_rows_are_numbered_in_one_move(spark, monkeypatch):
+    seen, stored = [], numbering.stored
+    monkeypatch.setattr(numbering, "stored", lambda df: seen.append(moves(df)) or stored(df))
+    rows = rows_of(spark, "landing", *({"wagon_number": n % 5, "sender": None if n % 5 else "Mine"} for n in range(40)))
+    found = load.dedup_rows(rows.repartition(4)).select("stg_id", "wagon_number").collect()
+    assert sorted(map(tuple, found)) == [(n + 1, n) for n in range(5)]
+    assert seen == [1]
