@@ -2,7 +2,8 @@
 
 import pytest
 
-from railyard.operators import numbering
+from railyard import model
+from railyard.operators import numbering, star
 from railyard.plans import load, staging
 from tests.freight import drop, rows_of
 
@@ -35,3 +36,10 @@ def test_copies_go_and_rows_are_numbered_in_one_move(spark, monkeypatch):
     found = load.dedup_rows(rows.repartition(4)).select("stg_id", "wagon_number").collect()
     assert sorted(map(tuple, found)) == [(n + 1, n) for n in range(5)]
     assert seen == [1]
+
+
+def test_survivors_leave_other_columns_behind(spark):
+    rows = rows_of(spark, "work_dedup", {"stg_id": 1, "cargo_name": "ore"})
+    for spec in model.DIMENSIONS:
+        rows = rows.selectExpr("*", f"1L AS {spec.id_col}")
+    assert set(star.fact_survivors(rows).columns) == {*model.FACT_COLUMNS, "stg_id"} - {"shipment_id"}
