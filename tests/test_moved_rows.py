@@ -5,6 +5,7 @@ import pytest
 from railyard import model
 from railyard.operators import numbering, star
 from railyard.plans import load, staging
+from railyard.plans.store import SCHEMAS, datamart_rows
 from tests.freight import drop, rows_of
 
 
@@ -43,3 +44,11 @@ def test_survivors_leave_other_columns_behind(spark):
     for spec in model.DIMENSIONS:
         rows = rows.selectExpr("*", f"1L AS {spec.id_col}")
     assert set(star.fact_survivors(rows).columns) == {*model.FACT_COLUMNS, "stg_id"} - {"shipment_id"}
+
+
+def test_datamart_rows_are_gathered_before_they_get_wide(spark):
+    dims = {spec.name: rows_of(spark, spec.name, {spec.id_col: 1}) for spec in model.DIMENSIONS}
+    rows = datamart_rows(star.latest_shipments(rows_of(spark, "shipment_fact", {"shipment_id": 7, "sender_id": 1})), dims)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RebalancePartitions") > plan.rindex("Join LeftOuter")
+    assert [row.id for row in rows.select(*SCHEMAS["datamart"].fieldNames()).collect()] == [7]
