@@ -75,9 +75,12 @@ def data_quality_profile(lines: DataFrame) -> DataFrame:
 def duplicate_report(loadable: DataFrame, lines: DataFrame) -> DataFrame:
     """Per loadable file: lines, distinct lines, distinct raw shipment keys, keys seen in an earlier file."""
     order = F.struct("dropped_at", "path").alias("load_order")
-    rows = lines.join(loadable.select("file_id", order), "file_id")
+    rows = lines.join(F.broadcast(loadable.select("file_id", order)), "file_id")
     per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    distinct_lines = rows.select("file_id", *model.CELL_COLUMNS).distinct().groupBy("file_id").agg(
+    # Lines are compared by a digest of all cells, each with its length, instead of moving them.
+    cells = ", ".join(f"coalesce(concat(octet_length({c}), ':', {c}), '-')" for c in model.CELL_COLUMNS)
+    digest = F.expr(f"unhex(sha2(concat({cells}), 256))").alias("line")
+    distinct_lines = rows.select("file_id", digest).distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("distinct_lines")
     )
     keys = rows.select("file_id", "load_order", *model.FACT_KEY).distinct()

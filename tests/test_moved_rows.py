@@ -3,7 +3,7 @@
 import pytest
 
 from railyard import model
-from railyard.operators import numbering, star
+from railyard.operators import numbering, quality, star
 from railyard.plans import load, staging
 from railyard.plans.store import SCHEMAS, datamart_rows
 from tests.freight import drop, rows_of
@@ -52,3 +52,11 @@ def test_datamart_rows_are_gathered_before_they_get_wide(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("RebalancePartitions") > plan.rindex("Join LeftOuter")
     assert [row.id for row in rows.select(*SCHEMAS["datamart"].fieldNames()).collect()] == [7]
+
+
+def test_duplicate_report_compares_lines_without_moving_their_text(spark):
+    files, lines = drop(spark, ("a.csv", 1, [{"payer": "1", "renter": None}, {"payer": None, "renter": "1"}, {"payer": None, "renter": "1"}]))
+    report = quality.duplicate_report(files, lines)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "cargo_name" in line]
+    assert [(row.lines, row.distinct_lines) for row in report.collect()] == [(3, 2)]
