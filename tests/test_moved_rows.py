@@ -6,6 +6,7 @@ from railyard import model
 from railyard.operators import numbering, quality, star
 from railyard.plans import load, staging
 from railyard.plans.store import SCHEMAS, datamart_rows
+from railyard.sources.csv_files import read_csv_files
 from tests.freight import drop, rows_of
 
 
@@ -54,6 +55,13 @@ def test_datamart_rows_are_gathered_before_they_get_wide(spark):
     assert [row.id for row in rows.select(*SCHEMAS["datamart"].fieldNames()).collect()] == [7]
 
 
+def test_csv_lines_meet_their_header_where_they_are_read(spark, tmp_path, nothing_is_small):
+    (tmp_path / "a.csv").write_text("cargo_name,sender\nore,Mine\n")
+    rows = read_csv_files(spark, str(tmp_path))
+    assert moves(rows) == 0
+    assert [(row.cargo_name, row.sender) for row in rows.collect()] == [("ore", "Mine")]
+
+
 def test_duplicate_report_compares_lines_without_moving_their_text(spark):
     files, lines = drop(spark, ("a.csv", 1, [{"payer": "1", "renter": None}, {"payer": None, "renter": "1"}, {"payer": None, "renter": "1"}]))
     report = quality.duplicate_report(files, lines)
