@@ -47,6 +47,16 @@ def test_survivors_leave_other_columns_behind(spark):
     assert set(star.fact_survivors(rows).columns) == {*model.FACT_COLUMNS, "stg_id"} - {"shipment_id"}
 
 
+def test_ids_are_found_without_moving_text(spark, nothing_is_small):
+    names = {"wagon_type": "tank", "sender": "Mine", "receiver": "Mill", "cargo_name": "ore"}
+    rows = rows_of(spark, "work_dedup", {"stg_id": 1, **names}, {"stg_id": 2})
+    dims = {spec.name: rows_of(spark, spec.name, {spec.id_col: 7, **{c: names.get(c) for c in spec.columns}}) for spec in model.DIMENSIONS}
+    found = star.attach_ids(rows, dims).select("stg_id", "wagon_id", "sender_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "wagon_type" in line]
+    assert sorted(map(tuple, found.collect())) == [(1, 7, None), (2, None, None)]
+
+
 def test_datamart_rows_are_gathered_before_they_get_wide(spark):
     dims = {spec.name: rows_of(spark, spec.name, {spec.id_col: 1}) for spec in model.DIMENSIONS}
     rows = datamart_rows(star.latest_shipments(rows_of(spark, "shipment_fact", {"shipment_id": 7, "sender_id": 1})), dims)
