@@ -5,7 +5,7 @@ import pytest
 from railyard import model
 from railyard.operators import numbering, quality, star
 from railyard.plans import load, staging
-from railyard.plans.store import SCHEMAS, datamart_rows
+from railyard.plans.store import SCHEMAS, datamart_rows, with_month
 from railyard.sources.csv_files import read_csv_files
 from tests.freight import drop, rows_of
 
@@ -57,6 +57,15 @@ def test_ids_are_found_without_moving_text(spark, nothing_is_small):
     assert sorted(map(tuple, found.collect())) == [(1, 7, None), (2, None, None)]
 
 
+def test_new_shipments_stay_where_they_were_numbered(spark, nothing_is_small):
+    fact = rows_of(spark, "shipment_fact", {"shipment_id": 4, "wagon_number": 1, "tariff": 5})
+    reports = rows_of(spark, "shipment_fact", {"wagon_number": 1, "tariff": 5}, {"wagon_number": 2, "sender_id": 3})
+    earlier, new = star.upsert_fact(fact, reports, 5)
+    assert moves(with_month("shipment_fact", new)) == 0
+    found = star.touched_shipments(earlier.unionByName(new), reports, 5)
+    assert sorted((row.id, row.wagon_number, row.sender_id) for row in found.collect()) == [(4, 1, None), (5, 2, 3)]
+
+
 def test_datamart_rows_are_gathered_before_they_get_wide(spark):
     dims = {spec.name: rows_of(spark, spec.name, {spec.id_col: 1}) for spec in model.DIMENSIONS}
     rows = datamart_rows(star.latest_shipments(rows_of(spark, "shipment_fact", {"shipment_id": 7, "sender_id": 1})), dims)
