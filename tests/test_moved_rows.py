@@ -66,6 +66,13 @@ def test_new_shipments_stay_where_they_were_numbered(spark, nothing_is_small):
     assert sorted((row.id, row.wagon_number, row.sender_id) for row in found.collect()) == [(4, 1, None), (5, 2, 3)]
 
 
+def test_wide_rows_are_kept_in_columns(spark):
+    files, lines = drop(spark, ("a.csv", 1, [{}, {"wagon_number": "12,5"}]))
+    for rows in staging.split_lines(lines, files):
+        assert "FileScan parquet" in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 1
+
+
 def test_datamart_rows_are_gathered_before_they_get_wide(spark):
     dims = {spec.name: rows_of(spark, spec.name, {spec.id_col: 1}) for spec in model.DIMENSIONS}
     rows = datamart_rows(star.latest_shipments(rows_of(spark, "shipment_fact", {"shipment_id": 7, "sender_id": 1})), dims)
