@@ -47,6 +47,14 @@ def test_survivors_leave_other_columns_behind(spark):
     assert set(star.fact_survivors(rows).columns) == {*model.FACT_COLUMNS, "stg_id"} - {"shipment_id"}
 
 
+def test_dimensions_gather_landed_rows_once(spark):
+    landing = rows_of(spark, "landing", {"cargo_code": 11, "cargo_name": "ore"}, {"cargo_code": 12, "cargo_name": "coal"})
+    cargo = rows_of(spark, "cargo_dim", {"cargo_id": 7, "cargo_code": 11, "cargo_name": "ore"})
+    after = star.upsert_dimension(cargo, landing, model.CARGO)
+    assert "arrival_date" not in after._jdf.queryExecution().optimizedPlan().toString()  # a column of landed rows only
+    assert sorted((row.cargo_id, row.cargo_code) for row in after.collect()) == [(7, 11), (8, 12)]
+
+
 def test_ids_are_found_without_moving_text(spark, nothing_is_small):
     names = {"wagon_type": "tank", "sender": "Mine", "receiver": "Mill", "cargo_name": "ore"}
     rows = rows_of(spark, "work_dedup", {"stg_id": 1, **names}, {"stg_id": 2})
