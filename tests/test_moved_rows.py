@@ -40,6 +40,15 @@ def test_copies_go_and_rows_are_numbered_in_one_move(spark, monkeypatch):
     assert seen == [1]
 
 
+def test_large_loads_are_sorted_in_more_ranges(spark, monkeypatch):
+    ranges, stored = [], numbering.stored
+    monkeypatch.setattr(numbering, "stored", lambda df: ranges.append(df.rdd.getNumPartitions()) or stored(df))
+    monkeypatch.setattr(load, "_ROWS_PER_RANGE", 4, raising=False)
+    found = load.dedup_rows(rows_of(spark, "landing", *({"wagon_number": n % 30} for n in range(40))))
+    assert sorted(map(tuple, found.select("stg_id", "wagon_number").collect())) == [(n + 1, n) for n in range(30)]
+    assert ranges == [10]
+
+
 def test_survivors_leave_other_columns_behind(spark):
     rows = rows_of(spark, "work_dedup", {"stg_id": 1, "cargo_name": "ore"})
     for spec in model.DIMENSIONS:
