@@ -20,7 +20,7 @@ def dimension_versions(landing: DataFrame, dimension: DataFrame, spec: Dimension
     next one that differs. A value that comes back is a new version.
     """
     columns = [*spec.key, *spec.attributes, *model.LINEAGE_COLUMNS]
-    order = [F.col("source_file_name"), *map(F.col, spec.attributes)]
+    order = ["source_file_name", *spec.attributes]
     seen = landing.select(*columns).unionByName(dimension.select(*columns))
     observed = latest_per_key(seen, [*spec.key, "load_dttm"], order, keep=spec.attributes)
     by_time = Window.partitionBy(*spec.key).orderBy(F.col("load_dttm").asc_nulls_first())

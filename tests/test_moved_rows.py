@@ -49,6 +49,13 @@ def test_large_loads_are_sorted_in_more_ranges(spark, monkeypatch):
     assert ranges == [10]
 
 
+def test_a_column_that_decides_is_carried_once(spark):
+    rows = rows_of(spark, "cargo_dim", {"cargo_code": 1, "cargo_name": "coal"}, {"cargo_code": 1, "cargo_name": "ore"})
+    found = star.dimension_source(rows, model.CARGO)
+    assert "cargo_name, cargo_name#" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(row.cargo_code, row.cargo_name) for row in found.collect()] == [(1, "ore")]
+
+
 def test_survivors_leave_other_columns_behind(spark):
     rows = rows_of(spark, "work_dedup", {"stg_id": 1, "cargo_name": "ore"})
     for spec in model.DIMENSIONS:
