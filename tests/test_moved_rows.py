@@ -1,5 +1,7 @@
 """Wide rows move between machines as seldom as the work allows."""
 
+import datetime as dt
+
 import pytest
 
 from railyard import model
@@ -56,6 +58,26 @@ def test_a_column_that_decides_is_carried_once(spark):
     assert [(row.cargo_code, row.cargo_name) for row in found.collect()] == [(1, "ore")]
 
 
+def test_survivors_meet_the_fact_where_they_are_chosen(spark, nothing_is_small):
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    rows = rows_of(spark, "work_dedup", *({"stg_id": n, "wagon_number": n % 3, "load_dttm": early} for n in range(6)))
+    for spec in model.DIMENSIONS:
+        rows = rows.selectExpr("*", f"stg_id AS {spec.id_col}")
+    held = [{"wagon_number": 1, "load_dttm": late}, {"wagon_number": 1}, {"wagon_number": 2, "load_dttm": dt.datetime(2024, 1, 1)}, {"wagon_number": 9}]
+    found = star.classified_survivors(rows, rows_of(spark, "shipment_fact", *held))
+    assert moves(found) == 1
+    result = found.select("wagon_number", "sender_id", "action", "target_rows").collect()
+    assert sorted(map(tuple, result)) == [(0, 3, "insert", 0), (1, 4, "stale", 2), (2, 5, "update", 1)]
+
+
+def test_only_replacing_rows_are_looked_up_in_the_datamart(spark):
+    mart = rows_of(spark, "datamart", {"id": 1, "wagon_number": 1, "load_dttm": dt.datetime(2025, 1, 1)})
+    fresh = rows_of(spark, "datamart", *({"id": 5 + n, "wagon_number": n, "load_dttm": dt.datetime(2025, 2, 1)} for n in (1, 2)))
+    changes = star.datamart_changes(mart, fresh)
+    assert sorted((row.id, row.replaces) for row in changes.collect()) == [(1, True), (7, False)]
+    assert star.datamart_rest(mart, changes).isEmpty()
+
+
 def test_survivors_leave_other_columns_behind(spark):
     rows = rows_of(spark, "work_dedup", {"stg_id": 1, "cargo_name": "ore"})
     for spec in model.DIMENSIONS:
